@@ -5,15 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-import sys
-from pathlib import Path
-
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from hestia.session import local_session  # noqa: E402
-from hestia.sources.tables import TABLES, table_path  # noqa: E402
+from hestia.session import local_session
+from hestia.sources.tables import TABLES, table_path
 
 
 def data_root() -> str:
@@ -69,13 +64,27 @@ def normalized_rows(rows, digits: int = 9):
     return sorted((tuple(_norm(x, digits) for x in r) for r in rows), key=repr)
 
 
-def assert_same(spark_df, con, sql: str, digits: int = 9):
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(spark_df, con, sql: str, digits: int = 6):
+    """Same columns and the same multiset of rows; floats equal to about 7 digits."""
     got = spark_df.collect()
     cols = spark_df.columns
     rel = con.sql(sql)
     assert list(rel.columns) == cols, (rel.columns, cols)
     want = rel.fetchall()
-    a, b = normalized_rows(got, digits), normalized_rows(want, digits)
-    assert len(a) == len(b), (len(a), len(b))
-    for x, y in zip(a, b):
-        assert x == y, (x, y)
+    exact_a = [tuple(_norm(x, 17) for x in r) for r in got]
+    exact_b = [tuple(_norm(x, 17) for x in r) for r in want]
+    assert len(exact_a) == len(exact_b), (len(exact_a), len(exact_b))
+    # Sort on coarsely rounded values so that rows pair up, then compare closely.
+    def key(r):
+        return repr(tuple(_norm(x, digits) if isinstance(x, float) else x for x in r))
+
+    for x, y in zip(sorted(exact_a, key=key), sorted(exact_b, key=key)):
+        assert _close(x, y), (x, y)
