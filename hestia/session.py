@@ -66,3 +66,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (pandas UDFs), once per context.
+
+    Installed deployments already have it on every executor; otherwise the
+    package is zipped on the driver and handed to ``addPyFile``, which Spark's
+    file server copies to each executor.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import io
+    import zipfile
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parent
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(root.rglob("*.py")):
+            zf.write(path, Path(root.name) / path.relative_to(root))
+    target = Path(tempfile.mkdtemp(prefix="hestia-pyfiles-")) / f"{root.name}.zip"
+    target.write_bytes(buf.getvalue())
+    sc.addPyFile(str(target))
+    _SHIPPED.add(key)

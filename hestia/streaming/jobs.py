@@ -27,6 +27,7 @@ from hestia.operators import logs as L
 from hestia.operators import monitoring as M
 from hestia.operators import ratelimit as rl
 from hestia.operators import scoring as sc
+from hestia.session import ship_package
 
 DEFAULT_LATENESS = "4 days"
 
@@ -202,6 +203,7 @@ def rate_limit_stream(spark: SparkSession, source: str, schema, out_dir: str, ch
     window.
     """
     window_us = window_seconds * rl.MICROS
+    ship_package(spark)
     reqs = read_stream(spark, source, schema, files_per_batch) \
         .withColumn("row_key", sc.content_id(*sc.ID_COLUMNS)) \
         .withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["row_key"]) \
