@@ -153,8 +153,8 @@ def residual_qq(df: DataFrame, e: str = "e", tie_key: str = "record_id") -> Data
     first one minus that.  The ordinal comes from ``global_ordinal`` so the
     sort runs in parallel range buckets.
     """
-    ranked = global_ordinal(df.select(e, tie_key), [e, tie_key], "_pos")
-    n = df.select(F.count(F.lit(1))).scalar()
+    ranked = global_ordinal(df.select(e, tie_key), [e, tie_key], "_pos", total="_n")
+    n = F.col("_n")
     i = F.col("_pos") + 1
     last = F.pow(F.lit(0.5), F.lit(1.0) / n)
     m = (

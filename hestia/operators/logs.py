@@ -19,9 +19,16 @@ MAX_LOGGED_BODY = 10_000
 DROPPED_LEVELS = ("DEBUG",)
 
 
-def distinct_log_rows(logs: DataFrame) -> DataFrame:
-    """One row per (source, id): repeated rows are copies."""
-    return logs.dropDuplicates(["source", "id"])
+def distinct_log_rows(logs: DataFrame, columns=None) -> DataFrame:
+    """One row per (source, id) with the key and ``columns`` (default: all).
+
+    Rows sharing the key are copies, so ``distinct`` over the key and the
+    needed columns keeps exactly one of them -- a hash aggregate with map-side
+    combining that shuffles only those columns.
+    """
+    if columns is not None:
+        logs = logs.select(*dict.fromkeys(["source", "id", *columns]))
+    return logs.distinct()
 
 
 def message_json(message: Column) -> Column:
@@ -36,7 +43,7 @@ def field(v: Column, name: str, type_: str = "string") -> Column:
 
 def parsed_messages(logs: DataFrame) -> DataFrame:
     """Distinct log rows with the JSON fields of object messages."""
-    rows = distinct_log_rows(logs).withColumn("_v", message_json(F.col("message")))
+    rows = distinct_log_rows(logs, ["message"]).withColumn("_v", message_json(F.col("message")))
     return rows.select(
         "source", "id",
         F.col("_v").isNotNull().alias("is_json"),

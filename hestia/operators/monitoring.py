@@ -21,9 +21,16 @@ PREDICTION_LABELS = LATENCY_LABELS[:8] + ("+Inf",)
 MICROS_PER_SECOND = 1_000_000
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per (request_id, service): repeated rows are copies."""
-    return events.dropDuplicates(["request_id", "service"])
+def distinct_events(events: DataFrame, columns=None) -> DataFrame:
+    """One row per (request_id, service) with the key and ``columns`` (default: all).
+
+    Rows sharing the key are copies, so ``distinct`` over the key and the
+    needed columns gives the same rows as a key-based de-duplication, as a
+    hash aggregate that shuffles only those columns.
+    """
+    if columns is not None:
+        events = events.select(*dict.fromkeys(["request_id", "service", *columns]))
+    return events.distinct()
 
 
 def window_start(ts: Column, seconds: int) -> Column:

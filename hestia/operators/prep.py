@@ -46,9 +46,17 @@ TEST_FRACTION = 0.2
 DEFAULT_FOLDS = 5
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record id; rows sharing an id are delivered copies."""
-    return records.dropDuplicates([RECORD_ID])
+def distinct_records(records: DataFrame, columns=None) -> DataFrame:
+    """One row per record id.
+
+    Rows sharing an id are delivered copies, so whole-row ``distinct`` over
+    the needed columns is the same as keeping one row per id -- and it runs
+    as a hash aggregate with map-side combining, where a key-based
+    de-duplication with string payloads falls back to sorting.
+    """
+    if columns is not None:
+        records = records.select(*dict.fromkeys([RECORD_ID, *columns]))
+    return records.distinct()
 
 
 def usable_records(records: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
@@ -76,6 +84,7 @@ def global_ordinal(
     bucket: Column | None = None,
     buckets: int = 1024,
     partition_cols: list[str] | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """Add the 0-based position of each row in the order of ``order_cols``.
 
@@ -86,6 +95,9 @@ def global_ordinal(
     than about ``1/buckets`` of the rows, and only the per-bucket counts
     (at most ``buckets`` rows per partition) are broadcast back as offsets.
     With ``partition_cols`` the position restarts in every partition.
+    ``total`` names an optional column holding the row count (per
+    partition), taken from the same bucket counts, so no second pass counts
+    the rows.
     """
     parts = list(partition_cols or [])
     if bucket is None:
@@ -105,15 +117,15 @@ def global_ordinal(
     # ``counts`` has at most ``buckets`` rows per partition value, so the
     # running sum over it is small and the offsets are cheap to join back.
     running = Window.partitionBy(*parts).orderBy("_ord_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    offsets = counts.select(*keys, (F.sum("_ord_n").over(running) - F.col("_ord_n")).alias("_ord_offset"))
+    offsets = counts.select(*keys, (F.sum("_ord_n").over(running) - F.col("_ord_n")).alias("_ord_offset"),
+                            F.sum("_ord_n").over(Window.partitionBy(*parts)).alias("_ord_total"))
     if not parts:
         offsets = F.broadcast(offsets)
     w = Window.partitionBy(*keys).orderBy(*order_cols)
-    return (
-        bucketed.join(offsets, keys)
-        .withColumn(name, F.col("_ord_offset") + F.row_number().over(w) - 1)
-        .drop("_ord_bucket", "_ord_offset")
-    )
+    out = bucketed.join(offsets, keys).withColumn(name, F.col("_ord_offset") + F.row_number().over(w) - 1)
+    if total:
+        out = out.withColumnRenamed("_ord_total", total)
+    return out.drop("_ord_bucket", "_ord_offset", "_ord_total")
 
 
 def _hash_bucket(col: str, bits: int = 10) -> Column:
@@ -126,13 +138,11 @@ def train_test_split(usable: DataFrame, test_fraction: float = TEST_FRACTION,
     """Add ``split`` ('train'/'test'): the ceil(f n) rows first in hash order are test."""
     keyed = usable.withColumn("_split_hash", portable_hash(F.col(RECORD_ID), salt))
     ranked = global_ordinal(keyed, ["_split_hash", RECORD_ID], "_split_pos",
-                            bucket=_hash_bucket("_split_hash"))
-    # The total count comes from a scalar subquery, so no window spans all rows.
-    total = usable.select(F.count(F.lit(1))).scalar()
-    n_test = F.ceil(F.lit(test_fraction) * total)
+                            bucket=_hash_bucket("_split_hash"), total="_split_n")
+    n_test = F.ceil(F.lit(test_fraction) * F.col("_split_n"))
     return ranked.withColumn(
         "split", F.when(F.col("_split_pos") < n_test, "test").otherwise("train")
-    ).drop("_split_hash", "_split_pos")
+    ).drop("_split_hash", "_split_pos", "_split_n")
 
 
 def assign_folds(train: DataFrame, k: int = DEFAULT_FOLDS, salt: str = FOLD_SALT,
@@ -151,14 +161,14 @@ def contiguous_folds(df: DataFrame, order_col: str = RECORD_ID, k: int = DEFAULT
     The first ``n mod k`` folds hold one row more, as in unshuffled k-fold
     cross-validation.
     """
-    ranked = global_ordinal(df, [order_col], "_cv_pos")
-    n = df.select(F.count(F.lit(1))).scalar()
+    ranked = global_ordinal(df, [order_col], "_cv_pos", total="_cv_n")
+    n = F.col("_cv_n")
     base = F.floor(n / F.lit(k))
     extra = n % F.lit(k)
     big = extra * (base + 1)
     pos = F.col("_cv_pos")
     fold = F.when(pos < big, F.floor(pos / (base + 1))).otherwise(extra + F.floor((pos - big) / base))
-    return ranked.withColumn(name, fold.cast("int")).drop("_cv_pos")
+    return ranked.withColumn(name, fold.cast("int")).drop("_cv_pos", "_cv_n")
 
 
 @dataclass(frozen=True)

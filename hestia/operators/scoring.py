@@ -60,42 +60,26 @@ PRICE_FLOOR = 50_000.0
 # Accuracy reported with every predict response (a configured constant).
 REPORTED_ACCURACY = 0.85
 
-_NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+def numeric_field(fields: Column, name: str) -> tuple[Column, Column]:
+    """(value, problem) for a required numeric field.
 
-
-def _path(name: str) -> str:
-    return f'$["{name}"]'
-
-
-def numeric_field(v: Column, name: str) -> tuple[Column, Column]:
-    """(value, problem) for a required numeric field of a JSON object.
-
-    JSON numbers and strings holding a decimal number are accepted; the
-    problem is null when the field is fine, else 'missing' or 'not a number'.
+    ``fields`` maps each top-level key of a valid JSON object to its value's
+    JSON text (strings unquoted, JSON null as null).  JSON numbers and strings
+    holding a decimal number pass; the problem is null when the field is fine,
+    else 'missing' or 'not a number'.
     """
-    sub = F.try_variant_get(v, _path(name), "variant")
-    kind = F.schema_of_variant(sub)
-    is_number = kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL")
-    text = F.try_variant_get(v, _path(name), "string")
-    is_text_number = (kind == "STRING") & F.regexp_like(text, F.lit(DECIMAL_TEXT))
-    value = (
-        F.when(is_number, F.try_variant_get(v, _path(name), "double"))
-        .when(is_text_number, F.regexp_replace(text, _EDGE_SPACE, "").try_cast("double"))
-    )
-    problem = (
-        F.when(kind.isNull() | (kind == "VOID"), F.lit(f"{name}: missing"))
-        .when(~(is_number | is_text_number), F.lit(f"{name}: not a number"))
-    )
+    text = fields[name]
+    ok = F.regexp_like(text, F.lit(DECIMAL_TEXT))
+    value = F.when(ok, F.regexp_replace(text, _EDGE_SPACE, "").try_cast("double"))
+    problem = F.when(text.isNull(), F.lit(f"{name}: missing")).when(~ok, F.lit(f"{name}: not a number"))
     return value, problem
 
 
-def category_field(v: Column, name: str = CATEGORY_FIELD) -> tuple[Column, Column]:
-    sub = F.try_variant_get(v, _path(name), "variant")
-    kind = F.schema_of_variant(sub)
-    text = F.try_variant_get(v, _path(name), "string")
-    ok = (kind == "STRING") & text.isin(*CATEGORIES)
+def category_field(fields: Column, name: str = CATEGORY_FIELD) -> tuple[Column, Column]:
+    text = fields[name]
+    ok = text.isin(*CATEGORIES)
     problem = (
-        F.when(kind.isNull() | (kind == "VOID"), F.lit(f"{name}: missing"))
+        F.when(text.isNull(), F.lit(f"{name}: missing"))
         .when(~ok, F.lit(f"{name}: not one of {', '.join(CATEGORIES)}"))
     )
     return F.when(ok, text), problem
@@ -110,36 +94,43 @@ def validate(requests: DataFrame) -> DataFrame:
     the eight feature fields.  Extra keys are ignored; there are no range
     checks.  Parsed values are in ``p_<field>`` (predict) and ``i_<field>``
     (infer) columns.
+
+    Validity is decided by the strict JSON parser (VARIANT); the fields of a
+    valid object are then read in one pass as a map of key to JSON text, so
+    numbers and strings holding numbers are told apart from everything else
+    without a type probe per field.
     """
     text = F.col("body").cast("string")
     is_utf8 = F.is_valid_utf8(text)
-    v = F.when(is_utf8 & F.regexp_like(text, F.lit(r"^\s*\{")), F.try_parse_json(text))
-    df = requests.withColumn("_v", v)
-    vcol = F.col("_v")
+    is_object = is_utf8 & F.regexp_like(text, F.lit(r"^\s*\{")) & F.try_parse_json(text).isNotNull()
+    df = requests.withColumn("_obj", is_object).withColumn(
+        "_m", F.when(F.col("_obj"), F.from_json(text, "map<string,string>")))
+    fields = F.col("_m")
+    has_obj = F.col("_obj")
     ct_ok = F.coalesce(F.lower(F.col("content_type")).contains("application/json"), F.lit(False))
     is_predict = F.col("endpoint").isin(*PREDICT_ROUTES)
     is_infer = F.col("endpoint").isin(*INFER_ROUTES)
     problems = [
         F.when(~ct_ok, F.lit("content_type: not application/json")),
         F.when(~is_utf8, F.lit("body: not UTF-8")),
-        F.when(is_utf8 & vcol.isNull(), F.lit("body: not a JSON object")),
+        F.when(is_utf8 & ~has_obj, F.lit("body: not a JSON object")),
         F.when(~(is_predict | is_infer), F.lit("endpoint: not a scoring route")),
     ]
     values = {}
     for ext, _ in PREDICT_FIELDS:
-        val, prob = numeric_field(vcol, ext)
+        val, prob = numeric_field(fields, ext)
         values[f"p_{ext}"] = F.when(is_predict, val)
-        problems.append(F.when(is_predict & vcol.isNotNull(), prob))
-    cat, cat_prob = category_field(vcol)
+        problems.append(F.when(is_predict & has_obj, prob))
+    cat, cat_prob = category_field(fields)
     values[f"p_{CATEGORY_FIELD}"] = F.when(is_predict, cat)
-    problems.append(F.when(is_predict & vcol.isNotNull(), cat_prob))
+    problems.append(F.when(is_predict & has_obj, cat_prob))
     for name in INFER_FIELDS:
-        val, prob = numeric_field(vcol, name)
+        val, prob = numeric_field(fields, name)
         values[f"i_{name}"] = F.when(is_infer, val)
-        problems.append(F.when(is_infer & vcol.isNotNull(), prob))
+        problems.append(F.when(is_infer & has_obj, prob))
     errors = F.filter(F.array(*problems), lambda x: x.isNotNull())
     return df.withColumns(values).withColumn("errors", errors) \
-        .withColumn("valid", F.size("errors") == 0).drop("_v")
+        .withColumn("valid", F.size("errors") == 0).drop("_obj", "_m")
 
 
 def content_id(*cols: str) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,18 +97,10 @@ def _list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
 def dataset_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every data file under the folder tree: rows, top-level columns, MiB, or the read error.
 
-    The file list comes from the file system; row counts come from each
-    file's Parquet footer (Spark answers ``count()`` from metadata).
+    The file list comes from the file system; row and column counts come
+    from each file's Parquet footer, read in parallel on the executors.
     """
-    out = []
-    for path, size in _list_files(spark, folder):
-        name = os.path.basename(path)
-        try:
-            df = spark.read.parquet(path)
-            out.append((name, df.count(), len(df.columns), round(size / 1048576, 2), None))
-        except Exception as exc:  # an unreadable file is reported, not fatal
-            out.append((name, None, None, round(size / 1048576, 2), type(exc).__name__ + ": " + str(exc)[:200]))
-    return spark.createDataFrame(out, "file string, rows bigint, columns int, size_mib double, error string")
+    return files.parquet_footers(spark, _list_files(spark, folder))
 
 
 def dataset_changes(spark: SparkSession, folder: str, manifest_path: str | None = None,

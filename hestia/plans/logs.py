@@ -17,8 +17,8 @@ _LOGS_CTE = "logs AS (SELECT DISTINCT ON (source, id) * FROM service_logs)"
 _OBJ = "(regexp_matches(message, '^\\s*\\{') AND json_valid(message))"
 
 
-def _logs(spark: SparkSession, folder: str) -> DataFrame:
-    return L.distinct_log_rows(read_table(spark, folder, "service_logs"))
+def _logs(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    return L.distinct_log_rows(read_table(spark, folder, "service_logs"), columns)
 
 
 def search_logs(spark: SparkSession, folder: str, service: str | None = None, level: str | None = "error",
@@ -66,7 +66,7 @@ def log_counts(spark: SparkSession, folder: str) -> DataFrame:
     Each row contributes to four (dimension, value) cells and a single grouped
     aggregate counts them, so the table is scanned once.
     """
-    rows = _logs(spark, folder)
+    rows = _logs(spark, folder, ["level", "service", "logger_name"])
     cells = F.array(
         F.struct(F.lit("total").alias("dimension"), F.lit(None).cast("string").alias("value")),
         F.struct(F.lit("level").alias("dimension"), F.col("level").alias("value")),
@@ -86,7 +86,7 @@ UNION ALL SELECT 'logger', coalesce(logger_name, 'unknown'), count(*)::BIGINT FR
 
 def log_time_range(spark: SparkSession, folder: str) -> DataFrame:
     """Earliest and latest insert time per source and overall (one rollup)."""
-    rows = _logs(spark, folder)
+    rows = _logs(spark, folder, ["created_at"])
     agg = rows.rollup("source").agg(
         F.count(F.lit(1)).alias("rows"), F.min("created_at").alias("first_created_at"),
         F.max("created_at").alias("last_created_at"), F.grouping("source").alias("_g"))
@@ -106,7 +106,7 @@ def combine_service_logs(spark: SparkSession, folder: str, limit: int = 10) -> D
     The per-source limit is a ranking window with a row-number filter, which
     Spark runs as a per-partition top-k before the shuffle.
     """
-    rows = _logs(spark, folder)
+    rows = _logs(spark, folder, ["created_at", "level", "message"])
     w = Window.partitionBy("source").orderBy(F.col("created_at").desc(), F.col("id").desc())
     return rows.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= limit) \
         .select("source", "rank", "id", "created_at", "level", "message")
@@ -120,7 +120,7 @@ WHERE rank <= 10"""
 
 def request_traces(spark: SparkSession, folder: str) -> DataFrame:
     """Each logged request tied to its response or error line by (source, request id)."""
-    rows = _logs(spark, folder).withColumn("_v", L.message_json(F.col("message"))).where(F.col("_v").isNotNull())
+    rows = _logs(spark, folder, ["created_at", "message"]).withColumn("_v", L.message_json(F.col("message"))).where(F.col("_v").isNotNull())
     rows = rows.select(
         "source", "id", "created_at",
         L.field(F.col("_v"), "event").alias("event"),

@@ -42,15 +42,15 @@ def _hq_sql(q: float, c: str, bounds=M.LATENCY_BOUNDS) -> str:
     return f"(CASE WHEN {c}[-1] > 0 THEN (CASE WHEN isinf({upper}) THEN {float(bounds[-1])!r} ELSE {value} END) END)"
 
 
-def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return M.distinct_events(read_table(spark, folder, "request_events"))
+def _events(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    return M.distinct_events(read_table(spark, folder, "request_events"), columns)
 
 
 # ----------------------------------------------------------------- counts --
 
 def request_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Requests by service, method, endpoint and status code."""
-    return _events(spark, folder).groupBy("service", "method", "endpoint", "status_code") \
+    return _events(spark, folder, ["method", "endpoint", "status_code"]).groupBy("service", "method", "endpoint", "status_code") \
         .agg(F.count(F.lit(1)).alias("requests"))
 
 
@@ -66,7 +66,7 @@ def request_rate(spark: SparkSession, folder: str) -> DataFrame:
     then feeds the five windows that contain it, so the window expansion
     runs over the small per-minute table, not over the events.
     """
-    minutes = _events(spark, folder).groupBy("service", M.window_start(F.col("ts"), 60).alias("minute")) \
+    minutes = _events(spark, folder, ["ts"]).groupBy("service", M.window_start(F.col("ts"), 60).alias("minute")) \
         .agg(F.count(F.lit(1)).alias("n"))
     expanded = minutes.select(
         "service", "n",
@@ -87,7 +87,7 @@ FROM x GROUP BY service, start_minute"""
 
 def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per status code in each hour and each status's share of the hour."""
-    hourly = _events(spark, folder).groupBy(M.window_start(F.col("ts"), HOUR).alias("window_start"), "status_code") \
+    hourly = _events(spark, folder, ["ts", "status_code"]).groupBy(M.window_start(F.col("ts"), HOUR).alias("window_start"), "status_code") \
         .agg(F.count(F.lit(1)).alias("requests"))
     total = F.sum("requests").over(Window.partitionBy("window_start"))
     return hourly.select("window_start", "status_code", "requests", (F.col("requests") * 100.0 / total).alias("share"))
@@ -107,7 +107,7 @@ def _error_windows(events: DataFrame, seconds: int) -> DataFrame:
 
 def error_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Percent of requests with a 4xx or 5xx status per service and five-minute window."""
-    w = _error_windows(_events(spark, folder), FIVE_MINUTES)
+    w = _error_windows(_events(spark, folder, ["ts", "status_code"]), FIVE_MINUTES)
     return w.select("service", "window_start", "requests", "errors",
                     (F.col("errors") * 100.0 / F.col("requests")).alias("error_pct"))
 
@@ -121,7 +121,7 @@ FROM ev GROUP BY 1, 2"""
 
 def rate_limit_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Rate-limit rejections (status 429) per service and five-minute window, with their rate."""
-    ev = _events(spark, folder).where(F.col("status_code") == 429)
+    ev = _events(spark, folder, ["ts", "status_code"]).where(F.col("status_code") == 429)
     agg = ev.groupBy("service", M.window_start(F.col("ts"), FIVE_MINUTES).alias("window_start")) \
         .agg(F.count(F.lit(1)).alias("rejections"))
     return agg.withColumn("rate", F.col("rejections") / F.lit(float(FIVE_MINUTES)))
@@ -136,7 +136,7 @@ FROM ev WHERE status_code = 429 GROUP BY 1, 2"""
 
 def latency_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative latency buckets per service, method and endpoint, with sum and count."""
-    ev = _events(spark, folder)
+    ev = _events(spark, folder, ["method", "endpoint", "duration"])
     cum = M.cumulative_bucket_counts(F.col("duration"))
     agg = ev.groupBy("service", "method", "endpoint").agg(
         F.array(*cum).alias("c"), F.sum("duration").alias("duration_sum"), F.count("duration").alias("duration_count"))
@@ -157,7 +157,7 @@ FROM a, (SELECT unnest([{', '.join(repr(x) for x in M.LATENCY_LABELS)}]) AS le,
 
 def prediction_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Scoring calls on the predict service by outcome, with their latency histogram."""
-    ev = _events(spark, folder).where(
+    ev = _events(spark, folder, ["method", "endpoint", "status_code", "duration"]).where(
         (F.col("service") == "predict") & (F.col("method") == "POST") & (F.col("endpoint") == "/predict"))
     status = F.when(F.col("status_code") == 200, "success").otherwise("error")
     agg = ev.groupBy(status.alias("status")).agg(
@@ -184,7 +184,7 @@ def _hourly_histograms(events: DataFrame, seconds: int = HOUR) -> DataFrame:
 
 def latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median and p95 latency per service and hour, interpolated inside histogram buckets."""
-    h = _hourly_histograms(_events(spark, folder))
+    h = _hourly_histograms(_events(spark, folder, ["ts", "duration"]))
     return h.select("service", "window_start", M.histogram_quantile(0.5, F.col("c")).alias("p50"),
                     M.histogram_quantile(0.95, F.col("c")).alias("p95"))
 
@@ -201,7 +201,7 @@ def approx_latency_percentiles(spark: SparkSession, folder: str, accuracy: int =
     ``percentile_approx`` keeps a bounded quantile sketch per group, merged
     across partitions; the rank error is at most 1/accuracy of the count.
     """
-    ev = _events(spark, folder).where(F.col("duration").isNotNull())
+    ev = _events(spark, folder, ["endpoint", "duration"]).where(F.col("duration").isNotNull())
     agg = ev.groupBy("service", "endpoint").agg(
         F.count(F.lit(1)).alias("count"),
         F.percentile_approx("duration", [0.5, 0.95, 0.99], accuracy).alias("q"))
@@ -211,7 +211,7 @@ def approx_latency_percentiles(spark: SparkSession, folder: str, accuracy: int =
 
 def approx_distinct_clients(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Requests and approximate distinct clients per service and UTC day (HyperLogLog++)."""
-    ev = _events(spark, folder)
+    ev = _events(spark, folder, ["ts", "client"])
     agg = ev.groupBy("service", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"), F.approx_count_distinct("client", rsd).alias("clients"))
     return agg.select("service", "day", "requests", F.least("clients", "requests").cast("bigint").alias("clients"))
@@ -219,7 +219,7 @@ def approx_distinct_clients(spark: SparkSession, folder: str, rsd: float = 0.01)
 
 def upstream_overhead(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour: time forwarded requests spend in the gateway outside the scoring service."""
-    ev = _events(spark, folder).where(F.col("duration").isNotNull())
+    ev = _events(spark, folder, ["ts", "duration"]).where(F.col("duration").isNotNull())
     api = ev.where(F.col("service") == "api").select("request_id", "ts", F.col("duration").alias("api_d"))
     pred = ev.where(F.col("service") == "predict").select("request_id", F.col("duration").alias("pred_d"))
     pairs = api.join(pred, "request_id")
@@ -286,7 +286,7 @@ def active_connections(spark: SparkSession, folder: str) -> DataFrame:
     A request opens a connection at ts and closes it at ts + duration.  Days
     between the first and last active day of a service are all present.
     """
-    ev = _events(spark, folder).where(F.col("duration").isNotNull())
+    ev = _events(spark, folder, ["ts", "duration"]).where(F.col("duration").isNotNull())
     us = F.unix_micros("ts").cast("double")
     day_us = float(DAY * M.MICROS_PER_SECOND)
     open_day = F.floor(us / day_us)
@@ -333,7 +333,7 @@ def threshold_alerts(spark: SparkSession, folder: str, p95_limit: float = 1.0, e
     generated per service from the table's time span (its size depends on the
     span, not on the number of events).
     """
-    ev = _events(spark, folder)
+    ev = _events(spark, folder, ["ts", "status_code", "duration"])
     stats = ev.groupBy("service", M.window_start(F.col("ts"), FIVE_MINUTES).alias("window_start")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status_code").between(400, 599)).alias("errors"),

@@ -530,16 +530,17 @@ def parameter_importance(spark: SparkSession, folder: str, bins: int = 10) -> Da
     ).otherwise(F.col("text"))
     groups = long.join(kinds, ["study", "parameter"]).groupBy("study", "parameter", group.alias("g")).agg(
         F.count(F.lit(1)).alias("gn"), F.sum("value").alias("gs"))
-    present = groups.groupBy("study", "parameter").agg(
-        F.sum("gn").alias("pn"), F.sum("gs").alias("ps"),
-        F.collect_list(F.struct("gn", "gs")).alias("gl"))
-    j = present.join(study, "study")
     mean = F.col("s") / F.col("n")
-    between_present = F.aggregate("gl", F.lit(0.0),
-                                  lambda acc, g: acc + g["gn"] * F.pow(g["gs"] / g["gn"] - mean, 2))
+    # Between-group sum of squares of the present groups, then the group of
+    # trials lacking the parameter from the study totals.
+    present = groups.join(study, "study").groupBy("study", "parameter").agg(
+        F.sum("gn").alias("pn"), F.sum("gs").alias("ps"),
+        F.sum(F.col("gn") * F.pow(F.col("gs") / F.col("gn") - mean, 2)).alias("bp"),
+        F.first("n").alias("n"), F.first("s").alias("s"), F.first("var").alias("var"))
+    j = present
     mn = F.col("n") - F.col("pn")
     missing = F.when(mn > 0, mn * F.pow((F.col("s") - F.col("ps")) / mn - mean, 2)).otherwise(F.lit(0.0))
-    raw = F.when(F.col("var") > 0, (between_present + missing) / F.col("n") / F.col("var")).otherwise(F.lit(0.0))
+    raw = F.when(F.col("var") > 0, (F.col("bp") + missing) / F.col("n") / F.col("var")).otherwise(F.lit(0.0))
     scored = j.select("study", "parameter", raw.alias("raw"))
     total = Window.partitionBy("study")
     return scored.select("study", "parameter",
@@ -567,3 +568,35 @@ r AS (SELECT study, parameter, CASE WHEN var > 0 THEN
         ELSE 0.0 END AS raw FROM p)
 SELECT study, parameter, CASE WHEN sum(raw) OVER (PARTITION BY study) > 0
   THEN raw / sum(raw) OVER (PARTITION BY study) ELSE 0.0 END AS importance FROM r"""
+
+
+# ------------------------------------------------------ importance history --
+
+IMPORTANCE_PREFIX = "feature_importance_"
+
+
+def feature_importance_by_model_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean logged feature importance per model type over active finished runs, ranked.
+
+    Training runs log one ``feature_importance_<feature>`` metric per feature;
+    this turns them into one row per (model type, feature) with the number of
+    runs that logged it, the mean importance (finite values only) and the
+    feature's rank within its model type (ties by feature name).
+    """
+    runs = R.active_runs(read_table(spark, folder, "training_runs")).where(F.col("status") == "FINISHED")
+    entries = runs.select("model_type", F.explode("metrics").alias("m")).where(
+        F.col("m.key").startswith(IMPORTANCE_PREFIX) & is_finite(F.col("m.value")))
+    agg = entries.groupBy("model_type", F.substring("m.key", len(IMPORTANCE_PREFIX) + 1, 1000).alias("feature")).agg(
+        F.count(F.lit(1)).alias("runs"), F.avg("m.value").alias("mean_importance"))
+    w = Window.partitionBy("model_type").orderBy(F.col("mean_importance").desc(), F.col("feature"))
+    return agg.select("model_type", "feature", "runs", "mean_importance", F.row_number().over(w).cast("int").alias("rank"))
+
+
+FEATURE_IMPORTANCE_BY_MODEL_TYPE_SQL = f"""WITH r AS (SELECT * FROM (SELECT DISTINCT ON (run_id) * FROM training_runs)
+                                     WHERE lifecycle_stage = 'active' AND status = 'FINISHED'),
+e AS (SELECT model_type, m.key AS key, m.value AS value FROM (SELECT model_type, unnest(metrics) AS m FROM r)),
+a AS (SELECT model_type, substr(key, {len(IMPORTANCE_PREFIX) + 1}) AS feature, count(*)::BIGINT AS runs,
+        avg(value) AS mean_importance FROM e WHERE starts_with(key, '{IMPORTANCE_PREFIX}') AND isfinite(value)
+      GROUP BY 1, 2)
+SELECT model_type, feature, runs, mean_importance,
+  row_number() OVER (PARTITION BY model_type ORDER BY mean_importance DESC, feature)::INTEGER AS rank FROM a"""

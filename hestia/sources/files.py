@@ -66,7 +66,7 @@ def positions(df: DataFrame, name: str = "position") -> DataFrame:
                      F.col("_metadata.row_index").alias("_row_index"))
     files = rows.select("_file").distinct()
     files = files.select("_file", F.row_number().over(Window.orderBy("_file")).alias("_file_idx"))
-    ranked = global_ordinal(rows.join(F.broadcast(files), "_file"), ["_file_idx", "_row_index"], name,
+    ranked = global_ordinal(rows.join(files, "_file"), ["_file_idx", "_row_index"], name,
                             bucket=F.col("_file_idx"))
     return ranked.drop("_file", "_row_index", "_file_idx")
 
@@ -118,3 +118,43 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
         F.concat_ws(":", F.col("rows").cast("string"), F.coalesce(F.col("h1").cast("string"), F.lit("0")),
                     F.coalesce(F.col("h2").cast("string"), F.lit("0"))).alias("fingerprint"),
     )
+
+
+def parquet_footers(spark: SparkSession, paths: list[tuple[str, int]], name: str = "file") -> DataFrame:
+    """Rows, top-level columns and MiB of each file, read from its footer on the executors.
+
+    Only the file list passes through the driver; each task opens its files'
+    footers with Arrow, so the data pages are never read.  A file that cannot
+    be read reports its error instead.
+    """
+    from hestia.session import ship_package
+
+    ship_package(spark)
+    listing = spark.createDataFrame(paths, "path string, bytes long")
+    n = max(1, min(len(paths), spark.sparkContext.defaultParallelism * 4))
+    return listing.repartition(n, "path").mapInPandas(
+        _read_footers, f"{name} string, rows long, columns int, size_mib double, error string")
+
+
+def _read_footers(batches):
+    import os
+    from urllib.parse import urlparse
+
+    import pandas as pd
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    for pdf in batches:
+        out = []
+        for path, size in zip(pdf["path"], pdf["bytes"]):
+            rows = cols = err = None
+            try:
+                fs, inner = pafs.FileSystem.from_uri(path if urlparse(path).scheme else "file://" + path)
+                with fs.open_input_file(inner) as fh:
+                    meta = pq.read_metadata(fh)
+                rows, cols = int(meta.num_rows), len(meta.schema.to_arrow_schema().names)
+            except Exception as exc:  # an unreadable file is reported, not fatal
+                err = f"{type(exc).__name__}: {str(exc)[:200]}"
+            out.append((os.path.basename(path), rows, cols, round(size / 1048576, 2), err))
+        yield pd.DataFrame(out, columns=["file", "rows", "columns", "size_mib", "error"]).astype(
+            {"rows": "Int64", "columns": "Int32"})

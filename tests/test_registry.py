@@ -24,6 +24,7 @@ CASES = [
     (r.audit_trail, r.AUDIT_TRAIL_SQL),
     (r.best_so_far, r.BEST_SO_FAR_SQL),
     (r.parameter_importance, r.PARAMETER_IMPORTANCE_SQL),
+    (r.feature_importance_by_model_type, r.FEATURE_IMPORTANCE_BY_MODEL_TYPE_SQL),
 ]
 
 

@@ -151,3 +151,24 @@ def test_inference_model_and_envelopes(spark):
             assert body["data"]["accuracy"] == 0.85 and body["data"]["housingPrice"] >= 50000
         else:
             assert len(body["data"]["predictions"]) == 1 and body["data"]["request_id"]
+
+
+def test_score_with_model_matches_numpy(spark):
+    path = sf_dir("sf0.01")
+    con = duck(path)
+    df = con.sql("""SELECT * FROM (SELECT DISTINCT * FROM housing_records)
+        WHERE households <> 0 AND isfinite(median_income) AND isfinite(housing_median_age) AND isfinite(total_rooms)
+          AND isfinite(total_bedrooms) AND isfinite(population) AND isfinite(households) AND isfinite(latitude)
+          AND isfinite(longitude) AND isfinite(median_house_value)""").df()
+    x = np.column_stack([df.median_income, df.housing_median_age, df.total_rooms / df.households,
+                         df.total_bedrooms / df.households, df.population, df.population / df.households,
+                         df.latitude, df.longitude])
+    z = (x - x.mean(0)) / x.std(0)
+    y = df.median_house_value.to_numpy() / 100000
+    coef = np.linalg.lstsq(np.column_stack([np.ones(len(z)), z]), y, rcond=None)[0]
+    sql = s.VALIDATED_CTE
+    req = con.sql(f"WITH {sql} SELECT request_id, " + ", ".join(f"i_{n}" for n in s.sc.INFER_FIELDS)
+                  + " FROM validated WHERE len(errors) = 0 AND endpoint IN ('/v1/infer', '/api/v1/infer')").df()
+    want = coef[0] + req[[f"i_{n}" for n in s.sc.INFER_FIELDS]].to_numpy(float) @ coef[1:]
+    got = [r.prediction for r in s.score_with_model(spark, path).collect()]
+    assert np.allclose(sorted(got), sorted(want), rtol=1e-9, atol=1e-9)
