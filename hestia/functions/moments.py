@@ -132,6 +132,59 @@ def _coordinate_descent(gram, xy, n, l1, l2, tol=1e-13, max_sweeps=200_000):
     return w
 
 
+def _feature_sign(a: np.ndarray, b: np.ndarray, lam: float, max_steps: int = 1000):
+    """Exact minimiser of 0.5 w'Aw - b'w + lam*|w|_1 by feature-sign search.
+
+    An active-set method (Lee et al., 2007): activate the zero coefficient
+    with the steepest gradient, solve the active system for the current sign
+    pattern, and line-search over sign changes.  It ends after finitely many
+    steps with the optimum to machine precision; None if it does not settle.
+    """
+    p = len(b)
+    w = np.zeros(p)
+    theta = np.zeros(p)
+    active = np.zeros(p, dtype=bool)
+    scale = max(1.0, float(np.max(np.abs(b))))
+    tol = 1e-12 * scale
+
+    def objective(x, idx):
+        return 0.5 * x @ a[np.ix_(idx, idx)] @ x - b[idx] @ x + lam * np.abs(x).sum()
+
+    for _ in range(max_steps):
+        g = a @ w - b
+        zero = w == 0
+        cand = np.where(zero, np.abs(g), 0.0)
+        i = int(np.argmax(cand))
+        if cand[i] > lam + tol:
+            active[i] = True
+            theta[i] = -np.sign(g[i])
+        elif np.all(np.abs(g[~zero] + lam * np.sign(w[~zero])) <= tol * 10):
+            return w
+        for _ in range(max_steps):
+            idx = np.flatnonzero(active)
+            if len(idx) == 0:
+                break
+            target = np.linalg.lstsq(a[np.ix_(idx, idx)], b[idx] - lam * theta[idx], rcond=None)[0]
+            cur = w[idx]
+            points = [target]
+            for j in range(len(idx)):
+                if cur[j] != 0 and np.sign(target[j]) != np.sign(cur[j]):
+                    t = cur[j] / (cur[j] - target[j])
+                    pt = cur + t * (target - cur)
+                    pt[j] = 0.0
+                    points.append(pt)
+            best = min(points, key=lambda x: objective(x, idx))
+            w[idx] = best
+            w[np.abs(w) <= 1e-15 * scale] = 0.0
+            active = w != 0
+            theta = np.sign(w)
+            g = a @ w - b
+            nz = w != 0
+            if np.all(np.abs(g[nz] + lam * np.sign(w[nz])) <= tol * 10):
+                break
+    return None
+
+
 def fit(m: Moments, kind: str = "ols", alpha: float = 1.0, l1_ratio: float = 0.5) -> LinearFit:
     mu, sd, gram, xy = _standardized_system(m)
     p = len(xy)
@@ -139,10 +192,11 @@ def fit(m: Moments, kind: str = "ols", alpha: float = 1.0, l1_ratio: float = 0.5
         w = np.linalg.lstsq(gram, xy, rcond=None)[0]
     elif kind == "ridge":
         w = np.linalg.solve(gram + alpha * np.eye(p), xy)
-    elif kind == "lasso":
-        w = _coordinate_descent(gram, xy, m.n, alpha, 0.0)
-    elif kind == "elastic":
-        w = _coordinate_descent(gram, xy, m.n, alpha * l1_ratio, alpha * (1 - l1_ratio))
+    elif kind in ("lasso", "elastic"):
+        l1, l2 = (alpha, 0.0) if kind == "lasso" else (alpha * l1_ratio, alpha * (1 - l1_ratio))
+        w = _feature_sign(gram / m.n + l2 * np.eye(p), xy / m.n, l1)
+        if w is None:
+            w = _coordinate_descent(gram, xy, m.n, l1, l2)
     else:
         raise ValueError(f"unknown linear model kind: {kind}")
     return LinearFit(float(m.mean[p]), np.asarray(w, dtype=float), mu, sd)
