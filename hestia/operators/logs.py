@@ -22,13 +22,13 @@ DROPPED_LEVELS = ("DEBUG",)
 def distinct_log_rows(logs: DataFrame, columns=None) -> DataFrame:
     """One row per (source, id) with the key and ``columns`` (default: all).
 
-    Rows sharing the key are copies, so ``distinct`` over the key and the
-    needed columns keeps exactly one of them -- a hash aggregate with map-side
-    combining that shuffles only those columns.
+    Rows sharing the key are copies.  Messages can be kilobytes long, so the
+    rows are grouped on the small key alone with the other columns carried
+    along, rather than hashing whole rows.
     """
     if columns is not None:
         logs = logs.select(*dict.fromkeys(["source", "id", *columns]))
-    return logs.distinct()
+    return logs.dropDuplicates(["source", "id"])
 
 
 def message_json(message: Column) -> Column:
