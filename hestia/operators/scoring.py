@@ -182,3 +182,24 @@ def weighted_sum_price(noise: Column | None = None) -> Column:
     if noise is not None:
         s = s + noise
     return F.when(s.isNull(), s).otherwise(F.greatest(F.lit(PRICE_FLOOR), s))
+
+
+def seeded_noise(key: Column, relative_scale: float = 0.1, seed: int = 42) -> Column:
+    """Normal noise N(0, (relative_scale * |s|)^2) for the weighted-sum scorer, from the row key.
+
+    Two uniforms come from salted 64-bit hashes of the key and are turned
+    into a standard normal with the Box-Muller transform, so the same
+    request always gets the same noise, on any partitioning.
+    """
+    def uniform(salt: int) -> Column:
+        h = F.xxhash64(key, F.lit(seed), F.lit(salt))
+        return (F.pmod(h, F.lit(1 << 53)).cast("double") + 0.5) / float(1 << 53)
+
+    z = F.sqrt(-2.0 * F.log(uniform(1))) * F.cos(2.0 * 3.141592653589793 * uniform(2))
+    s = F.lit(SCORER_BASE)
+    for name, w in SCORER_WEIGHTS:
+        s = s + F.lit(w) * F.col(name)
+    offset = F.lit(0.0)
+    for cat, off in reversed(CATEGORY_OFFSETS):
+        offset = F.when(F.col("ocean_proximity") == cat, F.lit(off)).otherwise(offset)
+    return z * F.lit(relative_scale) * F.abs(s + offset)

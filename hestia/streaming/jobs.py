@@ -216,3 +216,21 @@ def rate_limit_stream(spark: SparkSession, source: str, schema, out_dir: str, ch
     rows = spark.read.parquet(out_dir).select(
         "client", "endpoint", F.timestamp_micros("window_start").alias("window_start"), "admitted")
     return rl.window_counts(rows, ["client", "endpoint"])
+
+
+# ---------------------------------------------------------- service status --
+
+def service_status_stream(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
+                          files_per_batch: int | None = 1) -> DataFrame:
+    """Latest up/down value per service instance from scraped samples arriving as a stream.
+
+    The state is one (latest time, value) per instance, kept by a streaming
+    aggregate in update mode; the current table is the last version per key.
+    """
+    samples = read_stream(spark, source, schema, files_per_batch).where(F.col("metric_name") == "service_up")
+    agg = samples.groupBy("service", "instance").agg(
+        F.max("ts").alias("last_ts"), F.max_by("value", "ts").alias("last_value"))
+    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(out_dir))
+                  .option("checkpointLocation", checkpoint))
+    cur = latest_versions(spark, out_dir, ["service", "instance"], ["last_ts", "last_value"])
+    return cur.select("service", "instance", "last_ts", (F.col("last_value") == 1).alias("up"))

@@ -172,3 +172,24 @@ def test_score_with_model_matches_numpy(spark):
     want = coef[0] + req[[f"i_{n}" for n in s.sc.INFER_FIELDS]].to_numpy(float) @ coef[1:]
     got = [r.prediction for r in s.score_with_model(spark, path).collect()]
     assert np.allclose(sorted(got), sorted(want), rtol=1e-9, atol=1e-9)
+
+
+def test_seeded_noise_is_normal_and_reproducible(spark):
+    from pyspark.sql import functions as F
+
+    from hestia.operators import scoring as sc
+
+    # Made-up constant requests: only the key varies, so the noise is z * 0.1 * |s|.
+    rows = spark.range(20000).select(
+        F.col("id").cast("string").alias("request_id"),
+        *[F.lit(v).cast("double").alias(c) for c, v in [
+            ("longitude", -122.23), ("latitude", 37.88), ("housing_median_age", 41), ("total_rooms", 880),
+            ("total_bedrooms", 129), ("population", 322), ("households", 126), ("median_income", 8.3252),
+            ("median_house_value", 452600)]],
+        F.lit("NEAR BAY").alias("ocean_proximity"))
+    noise = sc.seeded_noise(F.col("request_id"))
+    a = [r.n for r in rows.select(noise.alias("n")).collect()]
+    b = [r.n for r in rows.repartition(7).orderBy("request_id").select(noise.alias("n")).collect()]
+    z = np.array(a) / (0.1 * 1259378.0)
+    assert abs(z.mean()) < 0.03 and abs(z.std() - 1) < 0.03
+    assert sorted(a) == sorted(b)
