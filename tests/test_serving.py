@@ -17,6 +17,7 @@ SQL_CASES = [
     (s.normalize_requests, s.NORMALIZE_REQUESTS_SQL),
     (s.score_weighted_sum, s.SCORE_WEIGHTED_SUM_SQL),
     (s.score_requests_batch, s.SCORE_REQUESTS_BATCH_SQL),
+    (s.rate_limit_clock_windows, s.RATE_LIMIT_CLOCK_WINDOWS_SQL),
 ]
 
 
