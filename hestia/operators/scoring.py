@@ -166,19 +166,24 @@ def normalize(validated: DataFrame) -> DataFrame:
     )
 
 
-def weighted_sum_price(noise: Column | None = None) -> Column:
-    """The fixed weighted-sum scorer on internal fields, floored at 50,000.
-
-    ``noise`` (optional) is added before the floor; without it the price is
-    deterministic.
-    """
+def weighted_sum() -> Column:
+    """200,000 plus the weighted internal fields plus the category offset (0 if unknown)."""
     s = F.lit(SCORER_BASE)
     for name, w in SCORER_WEIGHTS:
         s = s + F.lit(w) * F.col(name)
     offset = F.lit(0.0)
     for cat, off in reversed(CATEGORY_OFFSETS):
         offset = F.when(F.col("ocean_proximity") == cat, F.lit(off)).otherwise(offset)
-    s = s + offset
+    return s + offset
+
+
+def weighted_sum_price(noise: Column | None = None) -> Column:
+    """The fixed weighted-sum scorer on internal fields, floored at 50,000.
+
+    ``noise`` (optional, see ``seeded_noise``) is added before the floor;
+    without it the price is deterministic.
+    """
+    s = weighted_sum()
     if noise is not None:
         s = s + noise
     return F.when(s.isNull(), s).otherwise(F.greatest(F.lit(PRICE_FLOOR), s))
@@ -196,10 +201,4 @@ def seeded_noise(key: Column, relative_scale: float = 0.1, seed: int = 42) -> Co
         return (F.pmod(h, F.lit(1 << 53)).cast("double") + 0.5) / float(1 << 53)
 
     z = F.sqrt(-2.0 * F.log(uniform(1))) * F.cos(2.0 * 3.141592653589793 * uniform(2))
-    s = F.lit(SCORER_BASE)
-    for name, w in SCORER_WEIGHTS:
-        s = s + F.lit(w) * F.col(name)
-    offset = F.lit(0.0)
-    for cat, off in reversed(CATEGORY_OFFSETS):
-        offset = F.when(F.col("ocean_proximity") == cat, F.lit(off)).otherwise(offset)
-    return z * F.lit(relative_scale) * F.abs(s + offset)
+    return z * F.lit(relative_scale) * F.abs(weighted_sum())
