@@ -234,3 +234,36 @@ def service_status_stream(spark: SparkSession, source: str, schema, out_dir: str
                   .option("checkpointLocation", checkpoint))
     cur = latest_versions(spark, out_dir, ["service", "instance"], ["last_ts", "last_value"])
     return cur.select("service", "instance", "last_ts", (F.col("last_value") == 1).alias("up"))
+
+
+# ----------------------------------------------------- counts and histograms --
+
+def request_counts_stream(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
+                          lateness: str = DEFAULT_LATENESS, files_per_batch: int | None = 1) -> DataFrame:
+    """Requests by service, method, endpoint and status code, maintained from a stream of events."""
+    ev = read_stream(spark, source, schema, files_per_batch).withWatermark("ts", lateness) \
+        .dropDuplicatesWithinWatermark(["request_id", "service"])
+    keys = ["service", "method", "endpoint", "status_code"]
+    agg = ev.groupBy(*keys).agg(F.count(F.lit(1)).alias("requests"))
+    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(out_dir))
+                  .option("checkpointLocation", checkpoint))
+    return latest_versions(spark, out_dir, keys, ["requests"])
+
+
+def latency_histogram_stream(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
+                             lateness: str = DEFAULT_LATENESS, files_per_batch: int | None = 1) -> DataFrame:
+    """Cumulative latency buckets per service, method and endpoint, maintained from a stream."""
+    ev = read_stream(spark, source, schema, files_per_batch).withWatermark("ts", lateness) \
+        .dropDuplicatesWithinWatermark(["request_id", "service"])
+    keys = ["service", "method", "endpoint"]
+    cum = M.cumulative_bucket_counts(F.col("duration"))
+    agg = ev.groupBy(*keys).agg(*[c.alias(f"b{i}") for i, c in enumerate(cum)],
+                                F.sum("duration").alias("duration_sum"), F.count("duration").alias("duration_count"))
+    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(out_dir))
+                  .option("checkpointLocation", checkpoint))
+    values = [f"b{i}" for i in range(len(cum))] + ["duration_sum", "duration_count"]
+    cur = latest_versions(spark, out_dir, keys, values)
+    labels = F.array(*[F.lit(x) for x in M.LATENCY_LABELS])
+    c = F.array(*[F.col(f"b{i}") for i in range(len(cum))])
+    return cur.select(*keys, F.posexplode(labels).alias("i", "le"), c.alias("c"), "duration_sum", "duration_count") \
+        .select(*keys, "le", F.col("c")[F.col("i")].alias("bucket_count"), "duration_sum", "duration_count")
