@@ -149,12 +149,20 @@ def content_id(*cols: str) -> Column:
 
 
 ID_COLUMNS = ("received_at", "client", "endpoint", "content_type", "body")
+# Every column of a raw request: rows equal in all of them are exact repeats.
+ROW_COLUMNS = ("request_id",) + ID_COLUMNS
 
 
 def filled_request_id() -> Column:
+    """The request id, or one derived from the request's content when it is missing."""
     return F.coalesce(F.col("request_id"), content_id(*ID_COLUMNS))
 
 
+def row_key() -> Column:
+    """Identity of a raw request row: equal only for exact repeats."""
+    return content_id(*ROW_COLUMNS)
+
+
 def normalize(validated: DataFrame) -> DataFrame:
     """Valid predict requests as internal snake_case records with a filled request id."""
     rows = validated.where(F.col("valid") & F.col("endpoint").isin(*PREDICT_ROUTES))

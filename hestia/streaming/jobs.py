@@ -128,7 +128,7 @@ def stream_scoring(spark: SparkSession, source: str, schema, out_dir: str, check
     Exact repeats, also across a restart, produce one row.
     """
     reqs = read_stream(spark, source, schema, files_per_batch) \
-        .withColumn("row_key", sc.content_id(*sc.ID_COLUMNS)) \
+        .withColumn("row_key", sc.row_key()) \
         .withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["row_key"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -205,7 +205,7 @@ def rate_limit_stream(spark: SparkSession, source: str, schema, out_dir: str, ch
     window_us = window_seconds * rl.MICROS
     ship_package(spark)
     reqs = read_stream(spark, source, schema, files_per_batch) \
-        .withColumn("row_key", sc.content_id(*sc.ID_COLUMNS)) \
+        .withColumn("row_key", sc.row_key()) \
         .withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["row_key"]) \
         .select("client", "endpoint", "row_key", "received_at",
                 F.unix_micros("received_at").alias("_t"), F.xxhash64("row_key").alias("_tie"))

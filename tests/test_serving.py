@@ -194,3 +194,28 @@ def test_seeded_noise_is_normal_and_reproducible(spark):
     z = np.array(a) / (0.1 * 1259378.0)
     assert abs(z.mean()) < 0.03 and abs(z.std() - 1) < 0.03
     assert sorted(a) == sorted(b)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_client_rejection_report_matches_replay(spark, folder):
+    con = duck(sf_dir(folder))
+    rows = con.sql(f"""WITH d AS (SELECT DISTINCT * FROM prediction_requests),
+        {s.VALIDATED_CTE.replace('FROM prediction_requests', 'FROM d')}
+        SELECT client, endpoint, epoch_us(received_at) AS t, len(errors) = 0 AS valid,
+               md5(concat_ws('|', request_id, epoch_us(received_at), client, endpoint, content_type, hex(body)))
+                 AS row_key
+        FROM validated""").df()
+    _, admitted = brute_rate_limit(rows)
+    want = {}
+    for r in rows.itertuples():
+        c = want.setdefault(r.client, [0, 0, 0, 0])
+        c[0] += 1
+        c[1] += not r.valid
+        c[2] += not admitted[r.row_key]
+        c[3] += (not r.valid) or (not admitted[r.row_key])
+    got = {r.client: r for r in s.client_rejection_report(spark, sf_dir(folder)).collect()}
+    assert set(got) == set(want)
+    for client, (n, v, lim, either) in want.items():
+        g = got[client]
+        assert (g.requests, g.validation_rejects, g.limit_rejects) == (n, v, lim)
+        assert g.reject_pct == pytest.approx(100.0 * either / n)
