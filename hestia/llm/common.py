@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hestia.session import checkpoint_root
+
 # A word is a maximal run of anything but the six ASCII blanks.
 WORD = "[^\\x20\\x09-\\x0D]+"
 
@@ -29,6 +31,22 @@ def bind(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The rows, written to the shared checkpoint folder now.
+
+    Nothing reads the shuffle files of this step again, so Spark is told to
+    delete them at its end rather than whenever the driver collects garbage.
+    """
+    spark, cleanup = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    checkpoint_root(spark)
+    before = spark.conf.get(cleanup)
+    spark.conf.set(cleanup, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(cleanup, before)
+
+
 def spans_text(spans: Column) -> Column:
     """``kind:start:end`` of every span, comma-joined."""
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hestia.session import checkpoint_root
+from hestia.llm.common import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,8 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     written to the checkpoint folder, so lineage stays short and lost
     executors cost no earlier round.
     """
-    checkpoint_root(edges.sparkSession)
-    links = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links = written(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
         both = links.union(links.select("b", "a"))
@@ -26,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = small.union(low).distinct().checkpoint()
+        links = written(small.union(low).distinct())
         seen = links.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if seen == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

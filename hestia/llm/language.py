@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hestia.llm.common import text_or_empty
-from hestia.session import checkpoint_root, ship_package
+from hestia.llm.common import text_or_empty, written
+from hestia.session import ship_package
 from hestia.sources.tables import read_table
 
 LENGTHS = (3, 4)  # characters per n-gram
@@ -116,8 +116,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, grams: int = GRAMS) -> Filter
 
     # One row per n-gram and language of a bounded sample.
     counts = chosen.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    checkpoint_root(spark)
-    per_gram = counts.groupBy("gram").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n")).checkpoint()
+    per_gram = written(counts.groupBy("gram").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n")))
     of = lambda lang: F.coalesce(F.col("n")[lang], F.lit(0))
     totals = per_gram.agg(*[F.sum(of(lang)).alias(f"t{i}") for i, lang in enumerate(languages)]).first()
     slots, fill = np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(len(languages))

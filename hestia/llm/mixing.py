@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hestia.llm.common import word_count
-from hestia.session import checkpoint_root
+from hestia.llm.common import word_count, written
 from hestia.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)  # by source in code-point order, repeating
@@ -79,7 +78,6 @@ def mix_sources(docs: DataFrame, quality: DataFrame | None = None, seed: int = 7
     its target.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
     sized = docs.select("doc_id", "source", word_count("text").alias("size"))
     if quality is not None:
         known = quality.groupBy(F.col("doc_id").alias("_id")).agg(F.max("weight").alias("_quality"))
@@ -89,7 +87,7 @@ def mix_sources(docs: DataFrame, quality: DataFrame | None = None, seed: int = 7
     key = -F.log(uniform("doc_id", seed=seed)) / F.coalesce("_quality", F.lit(1.0))
     keyed = sized.withColumn("key", key).drop("_quality")
     # Without the text this is a small table; it is written once and read by each pass below.
-    keyed = keyed.withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * KEY_BUCKETS)).checkpoint()
+    keyed = written(keyed.withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * KEY_BUCKETS)))
 
     targets = source_targets(keyed.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_epochs)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from hestia.session import checkpoint_root, ship_package
+from hestia.llm.common import written
+from hestia.session import ship_package
 from hestia.sources.tables import read_table
 
 SAMPLE = 8_192  # vectors in the neighbour graph
@@ -181,7 +182,6 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEAREST) -> DataFrame:
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    checkpoint_root(spark)
     rows = vectors.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
         F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("vector"), queries.alias("asks"))
     lengths = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -202,7 +202,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEAREST) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(visits, pa.list_(pa.int32()))], [*batch.schema.names, "parts"])
 
     kind = rows.schema["vector"].dataType.simpleString()
-    routed = rows.mapInArrow(route, f"vec_id bigint, vector {kind}, asks boolean, parts array<int>").checkpoint()
+    routed = written(rows.mapInArrow(route, f"vec_id bigint, vector {kind}, asks boolean, parts array<int>"))
     filed = routed.select("vec_id", "vector", F.col("parts")[0].alias("part"))
     asked = routed.filter("asks").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("point"), F.explode("parts").alias("part"))
     # One row per part: into how many blocks its vectors and its queries are divided.

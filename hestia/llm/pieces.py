@@ -26,8 +26,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hestia.llm.common import text_or_empty
-from hestia.session import checkpoint_root, ship_package
+from hestia.llm.common import text_or_empty, written
+from hestia.session import ship_package
 from hestia.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -195,7 +195,7 @@ def encode_long(texts: DataFrame, model, chunk: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("text_key"), batch.column("chunk"), pa.array(ids, pa.list_(pa.int32()))], ["text_key", "chunk", "ids"])
 
-    chunks = texts.mapInArrow(cut, CHUNKS).repartition("text_key", "chunk").checkpoint()
+    chunks = written(texts.mapInArrow(cut, CHUNKS).repartition("text_key", "chunk"))
     matrices = chunks.mapInArrow(measure, "text_key binary, chunk int, n_ends int, matrix array<bigint>")
     paths = matrices.groupBy("text_key").applyInArrow(trace, "text_key binary, chunk int, start int, end int")
     chosen = chunks.join(paths, ["text_key", "chunk"])
@@ -217,7 +217,6 @@ def encode_texts(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame
     """
     spark = docs.sparkSession
     ship_package(spark)
-    checkpoint_root(spark)
     shared = spark.sparkContext.broadcast(model)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", text_or_empty("text").alias("text"))

@@ -6,8 +6,8 @@ position and at the offset.  Names are hashes, so they are equal across document
 without a shuffle, and each document doubles its own.
 
 Spark sorts names in two rounds.  First, of every window of ``LENGTH`` bytes the
-smallest 32-byte name is its anchor, and neighbouring windows with one anchor
-form a segment (about 35 windows).  Segments are sorted by anchor, name and position:
+smallest 64-byte name is its anchor, and neighbouring windows with one anchor
+form a segment (about 19 windows).  Segments are sorted by anchor, name and position:
 those that occur before are repeated as a whole, and those whose anchor is
 unique drop out.  What is left, segments that share an anchor but differ, are
 the edges of repeats; only their windows are sorted one by one, by the name of
@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hestia.llm.common import text_or_empty
-from hestia.session import checkpoint_root, ship_package
+from hestia.llm.common import text_or_empty, written
+from hestia.session import ship_package
 from hestia.sources.tables import read_table
 
 LENGTH = 100  # bytes of a repeated string
-ANCHOR = 32  # bytes of an anchor
+ANCHOR = 64  # bytes of an anchor
 RUN = 64  # most windows in a segment; its first and last window overlap
 BLOCK = 1 << 18  # windows worked on at once, whatever the length of the text
 GROUP = 2_000_000  # segments combined before they are shuffled
@@ -37,7 +37,6 @@ GROUP = 2_000_000  # segments combined before they are shuffled
 def join_names(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Names of pairs."""
     h = a * np.uint64(0x9E3779B97F4A7C15)
-    h ^= h >> np.uint64(29)
     h += b * np.uint64(0xC2B2AE3D27D4EB4F)
     h ^= h >> np.uint64(32)
     return h
@@ -45,10 +44,13 @@ def join_names(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def window_names(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor and name of every window of ``LENGTH`` bytes, and where an anchor stands again soon after."""
-    names, size = text.astype(np.uint64) + np.uint64(1), 1
+    names, size = text.astype(np.uint64), 1
     while size < LENGTH:
         step = min(size, LENGTH - size)
-        names = join_names(names[:-step], names[step:])
+        if size < 8:  # up to eight bytes are their own name
+            names = names[:-step] | (names[step:] << np.uint64(8 * size))
+        else:
+            names = join_names(names[:-step], names[step:])
         size += step
         if size == ANCHOR:
             anchors = names
@@ -167,11 +169,18 @@ def list_windows(batches):
     def each():
         for batch in batches:
             for doc, text, marks in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("marks").to_pylist()):
-                ranges = np.array([(m["start"], m["start"] + m["count"]) for m in marks if not m["known"]]).reshape(-1, 2)
-                for begin, anchors, names, _ in blocks(text.as_buffer()):
-                    chosen = covered(ranges - begin, len(names))
-                    at = np.flatnonzero(chosen)
-                    yield _with_doc(np.stack([anchors[at].view(np.int64), names[at].view(np.int64), at + begin, np.ones_like(at), np.zeros_like(at)]), doc)
+                whole = np.frombuffer(text.as_buffer(), np.uint8)
+                ranges = sorted((m["start"], m["count"]) for m in marks if not m["known"])
+                for some in (ranges[i:i + BLOCK // RUN] for i in range(0, len(ranges), BLOCK // RUN)):
+                    # The open passages one after another; windows across a seam are left out.
+                    start, count = np.array(some).T
+                    size = count + LENGTH - 1
+                    base = np.cumsum(size) - size
+                    anchors, names, _ = window_names(np.concatenate([whole[s:s + n] for s, n in zip(start, size)]))
+                    step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                    at = np.repeat(base, count) + step
+                    yield _with_doc(np.stack([anchors[at].view(np.int64), names[at].view(np.int64), np.repeat(start, count) + step,
+                                              np.ones_like(at), np.zeros_like(at)]), doc)
 
     return _gather(each())
 
@@ -236,12 +245,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    checkpoint_root(spark)
     texts = one_text_per_id(docs)
-    marks = marked(texts.mapInArrow(list_segments, ROW)).checkpoint()
+    marks = written(marked(texts.mapInArrow(list_segments, ROW)))
     is_open = F.exists("marks", lambda m: ~m["known"])
     windows = texts.join(marks.filter(is_open), "doc_id").mapInArrow(list_windows, ROW)
-    more = marked(windows).withColumnRenamed("marks", "more")
+    more = written(marked(windows).withColumnRenamed("marks", "more"))
     return texts.join(marks, "doc_id", "left").join(more, "doc_id", "left").mapInArrow(
         cut_repeats, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
 

@@ -21,9 +21,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hestia.llm.common import text_or_empty
+from hestia.llm.common import text_or_empty, written
 from hestia.llm.graph import connected_components
-from hestia.session import checkpoint_root, ship_package
+from hestia.session import ship_package
 from hestia.sources.tables import read_table
 
 SHINGLE = 3  # words
@@ -175,7 +175,7 @@ def split_subtrees(rows: DataFrame, part_bits: int, budget: int, task_rows: int)
                       for m in range(1 << STEP) if m.bit_count() <= budget])
     sides = F.explode(F.array(F.lit(0), F.lit(1))).alias("side")
     open_pairs = rows.select("bits", "node", sides, F.concat_ws("/", "trie", "top").alias("a"), F.lit(0).alias("spent"))
-    open_pairs = open_pairs.withColumn("b", F.col("a")).checkpoint()
+    open_pairs = written(open_pairs.withColumn("b", F.col("a")))
     found = None
     for depth in range(part_bits, BITS, STEP):
         width = min(STEP, BITS - depth)
@@ -192,7 +192,7 @@ def split_subtrees(rows: DataFrame, part_bits: int, budget: int, task_rows: int)
         )
         sizes = down.groupBy("a", "b").agg(F.count_if(F.col("side") == 0).alias("n_a"), F.count_if(F.col("side") == 1).alias("n_b"))
         sizes = sizes.filter((F.col("n_a") > 0) & (F.col("n_b") > 0) & ((F.col("a") != F.col("b")) | (F.col("n_a") > 1)))
-        down = down.join(sizes, ["a", "b"]).checkpoint()
+        down = written(down.join(sizes, ["a", "b"]))
         small = (F.col("n_a") <= task_rows) & (F.col("n_b") <= task_rows) if depth + width < BITS else F.lit(True)
         ready = down.filter(small)
         links = ready.groupBy("a", "b").applyInArrow(lambda pair: compare_sides(pair, budget), "a bigint, b bigint")
@@ -222,13 +222,12 @@ def near_links(prints: DataFrame, budget: int = BUDGET, task_rows: int = TASK_RO
     """
     spark = prints.sparkSession
     ship_package(spark)
-    checkpoint_root(spark)
     part_bits = BITS // (budget + 1)
     rotated = lambda by: F.shiftleft("print", by).bitwiseOR(F.shiftrightunsigned("print", BITS - by)) if by else F.col("print")
     turned = [F.struct(F.lit(i).alias("trie"), rotated(i * part_bits).alias("bits")) for i in range(budget + 1)]
     rows = prints.select("node", F.explode(F.array(*turned)).alias("_t")).select("_t.*", "node")
     rows = rows.withColumn("top", F.shiftrightunsigned("bits", BITS - part_bits))
-    large = rows.groupBy("trie", "top").count().filter(F.col("count") > task_rows).drop("count").checkpoint()
+    large = written(rows.groupBy("trie", "top").count().filter(F.col("count") > task_rows).drop("count"))
     some_large = not large.isEmpty()
     small = rows.join(large, ["trie", "top"], "left_anti") if some_large else rows
     placed = small.repartition("trie", "top").sortWithinPartitions("trie", "top", F.col("bits").bitwiseXOR(F.lit(-(2**63))))
@@ -247,8 +246,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE, budget: int = BUDGET,
     fingerprint 0 and are linked like any other.  Repeated ids keep their rows;
     rows without an id keep theirs too, with a null ``component_id``.  Other columns are ignored.
     """
-    checkpoint_root(docs.sparkSession)
-    printed = fingerprints(docs, words).checkpoint()
+    printed = written(fingerprints(docs, words))
     nodes = printed.filter("doc_id IS NOT NULL").groupBy("print").agg(F.min("doc_id").alias("node"))
     joined = connected_components(near_links(nodes, budget, task_rows))
     groups = nodes.join(joined, "node", "left").select(
