@@ -66,6 +66,10 @@ def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
     return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(SPANS))
 
 
+def of_kinds(spans: str, *kinds: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"].isin(*kinds))
+
+
 def update_ledger(contents: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Ledger rows of all given contents: ``blob, scanned, spans``.
 
@@ -81,8 +85,7 @@ def update_ledger(contents: DataFrame, ledger: DataFrame | None = None, rules: t
     for rank, rule in enumerate(rules):
         scan = rule_spans(F.col("text"), rule, rank)
         if ledger is not None:
-            known = F.filter("old", lambda s, kind=rule.kind: s["kind"] == kind)
-            scan = F.when(F.col("scanned")[rule.kind] == rule.version, known).otherwise(scan)
+            scan = F.when(F.col("scanned")[rule.kind] == rule.version, of_kinds("old", rule.kind)).otherwise(scan)
         found.append(scan)
     versions = F.create_map(*[F.lit(x) for rule in rules for x in (rule.kind, rule.version)])
     return rows.select("blob", versions.alias("scanned"), F.array_sort(F.concat(*found)).alias("spans"))
@@ -109,9 +112,8 @@ def secrets_report(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts per base kind, all spans, and a digest of the base ones."""
     found = scan_secrets(read_table(spark, folder, "documents"))
     kinds = [rule.kind for rule in BASE_RULES]
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
-    return found.select("doc_id", *map(count, kinds), F.sha2(spans_text(base), 256).alias("base_sha256"),
+    count = lambda kind: F.size(of_kinds("spans", kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, kinds), F.sha2(spans_text(of_kinds("spans", *kinds)), 256).alias("base_sha256"),
                         spans_text(F.col("spans")).alias("spans"))
 
 
