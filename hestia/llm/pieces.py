@@ -32,7 +32,7 @@ from hestia.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK = 16_384  # characters
-CACHE = 1_000_000  # words whose tokens are remembered per worker
+CACHE = 300_000  # words whose tokens are remembered per worker
 BLANK = "▁"
 # Words with the blanks before them; a line break is in no piece and stands alone.
 WORDS = re.compile(r" +[^ \n]*|\n|[^ \n]+")

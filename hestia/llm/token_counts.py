@@ -24,7 +24,7 @@ from hestia.session import ship_package
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(PRE_TOKEN)
 LEAF = 64  # pre-tokens
-CACHE = 1_000_000  # pre-tokens whose count is remembered per worker
+CACHE = 300_000  # pre-tokens whose count is remembered per worker
 
 
 class TokenCounter:
