@@ -6,10 +6,15 @@ code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+# A decimal number with white space around it; Spark's own cast also takes '5d' and '5f'.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+NUMBER_WORDS = ("nan", "infinity", "+infinity", "-infinity", "inf", "+inf", "-inf")
+
+
 def entry_value(entries: Column | str, key: str) -> Column:
     """Value of the first ``{key, value}`` entry with the given key, else null."""
     arr = F.col(entries) if isinstance(entries, str) else entries
@@ -40,7 +45,21 @@ def decimal_text_to_double(text: Column) -> Column:
     'NaN', 'Infinity' and '-Infinity' are read as the IEEE values; anything
     else that is not a number gives null.
     """
-    return F.trim(text).try_cast("double")
+    number = F.regexp_like(text, F.lit(DECIMAL_TEXT)) | F.lower(F.trim(text)).isin(*NUMBER_WORDS)
+    return F.when(number, F.trim(F.regexp_replace(text, r"^\s+|\s+$", "")).try_cast("double"))
+
+
+def json_value(text: Column) -> Column:
+    """The text as VARIANT if it is one JSON value and nothing else, else null.
+
+    Spark's parser stops after the first value.  Inside a list and inside an
+    object, what follows that value makes the text invalid in at least one
+    of the two.  Repeated keys are valid JSON; the last one counts, which is a session setting.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_list.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
 
 
 def version_number(version: Column | str) -> Column:

@@ -128,8 +128,8 @@ def _coordinate_descent(gram, xy, n, l1, l2, tol=1e-13, max_sweeps=200_000):
             biggest = max(biggest, abs(new - w[j]))
             w[j] = new
         if biggest <= tol * max(1.0, np.max(np.abs(w))):
-            break
-    return w
+            return w
+    raise ArithmeticError(f"coefficients still change after {max_sweeps} sweeps")
 
 
 def _feature_sign(a: np.ndarray, b: np.ndarray, lam: float, max_steps: int = 1000):

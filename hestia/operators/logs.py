@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hestia.functions.columns import json_value
+
 # Paths whose requests the middleware logs, exactly as matched.
 LOGGED_PATHS = ("/api/v1/predict", "/v1/predict", "/predict/v1/predict", "/api/v1/infer", "/v1/infer")
 # Largest request body (bytes) the logging layer parses.
@@ -34,7 +36,7 @@ def distinct_log_rows(logs: DataFrame, columns=None) -> DataFrame:
 def message_json(message: Column) -> Column:
     """The message as VARIANT when it is a JSON object, else null."""
     looks_like_object = F.regexp_like(message, F.lit(r"^\s*\{"))
-    return F.when(looks_like_object, F.try_parse_json(message))
+    return F.when(looks_like_object, json_value(message))
 
 
 def field(v: Column, name: str, type_: str = "string") -> Column:
@@ -86,7 +88,7 @@ def body_class(content_type: Column, body: Column) -> Column:
     """
     text = body.cast("string")
     is_json_type = F.coalesce(F.lower(content_type).contains("application/json"), F.lit(False))
-    parses = F.is_valid_utf8(text) & F.try_parse_json(text).isNotNull()
+    parses = F.is_valid_utf8(text) & json_value(text).isNotNull()
     return (
         F.when(F.octet_length(body) == 0, F.lit(None).cast("string"))
         .when(~is_json_type, "_non_json")

@@ -202,7 +202,7 @@ def replay_stage_actions(versions: DataFrame, actions: DataFrame) -> DataFrame:
     )
     stage_after = F.when(became_prod & archived_later, "Archived").when(became_prod, "Production").otherwise(otherwise)
     reason = F.when(F.col("_last_reject").isNotNull(),
-                    F.when(F.coalesce(F.trim(F.col("_reject_comment")), F.lit("")) == "", F.lit(NO_REASON))
+                    F.when(F.coalesce(F.col("_reject_comment"), F.lit("")) == "", F.lit(NO_REASON))
                     .otherwise(F.col("_reject_comment")))
     return j.select(
         *v.columns,

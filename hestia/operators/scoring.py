@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hestia.functions.columns import DECIMAL_TEXT, json_value
+
 PREDICT_ROUTES = ("/v1/predict", "/api/v1/predict")
 INFER_ROUTES = ("/v1/infer", "/api/v1/infer")
 
@@ -32,7 +34,6 @@ CATEGORY_FIELD = "oceanProximity"
 # Valid ocean-proximity categories, case and spacing exact.
 CATEGORIES = ("<1H OCEAN", "INLAND", "ISLAND", "NEAR BAY", "NEAR OCEAN")
 # A string holding a decimal number, white space around allowed.
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _EDGE_SPACE = r"^\s+|\s+$"
 
 # Weighted-sum scorer: base price, weights per internal field, category
@@ -96,16 +97,16 @@ def validate(requests: DataFrame) -> DataFrame:
     (infer) columns.
 
     Validity is decided by the strict JSON parser (VARIANT); the fields of a
-    valid object are then read in one pass as a map of key to JSON text, so
+    valid object are then read as JSON text, the last one of a repeated key, so
     numbers and strings holding numbers are told apart from everything else
     without a type probe per field.
     """
     text = F.col("body").cast("string")
     is_utf8 = F.is_valid_utf8(text)
-    is_object = is_utf8 & F.regexp_like(text, F.lit(r"^\s*\{")) & F.try_parse_json(text).isNotNull()
-    df = requests.withColumn("_obj", is_object).withColumn(
-        "_m", F.when(F.col("_obj"), F.from_json(text, "map<string,string>")))
-    fields = F.col("_m")
+    is_object = is_utf8 & F.regexp_like(text, F.lit(r"^\s*\{")) & json_value(text).isNotNull()
+    read = lambda names: F.when(F.col("_obj"), F.from_json(text, ", ".join(f"`{n}` string" for n in names)))
+    df = requests.withColumn("_obj", is_object).withColumns({
+        "_p": read([*(ext for ext, _ in PREDICT_FIELDS), CATEGORY_FIELD]), "_i": read(INFER_FIELDS)})
     has_obj = F.col("_obj")
     ct_ok = F.coalesce(F.lower(F.col("content_type")).contains("application/json"), F.lit(False))
     is_predict = F.col("endpoint").isin(*PREDICT_ROUTES)
@@ -118,19 +119,19 @@ def validate(requests: DataFrame) -> DataFrame:
     ]
     values = {}
     for ext, _ in PREDICT_FIELDS:
-        val, prob = numeric_field(fields, ext)
+        val, prob = numeric_field(F.col("_p"), ext)
         values[f"p_{ext}"] = F.when(is_predict, val)
         problems.append(F.when(is_predict & has_obj, prob))
-    cat, cat_prob = category_field(fields)
+    cat, cat_prob = category_field(F.col("_p"))
     values[f"p_{CATEGORY_FIELD}"] = F.when(is_predict, cat)
     problems.append(F.when(is_predict & has_obj, cat_prob))
     for name in INFER_FIELDS:
-        val, prob = numeric_field(fields, name)
+        val, prob = numeric_field(F.col("_i"), name)
         values[f"i_{name}"] = F.when(is_infer, val)
         problems.append(F.when(is_infer & has_obj, prob))
     errors = F.filter(F.array(*problems), lambda x: x.isNotNull())
     return df.withColumns(values).withColumn("errors", errors) \
-        .withColumn("valid", F.size("errors") == 0).drop("_obj", "_m")
+        .withColumn("valid", F.size("errors") == 0).drop("_obj", "_p", "_i")
 
 
 def content_id(*cols: str) -> Column:
@@ -159,8 +160,9 @@ def filled_request_id() -> Column:
 
 
 def row_key() -> Column:
-    """Identity of a raw request row: equal only for exact repeats."""
-    return content_id(*ROW_COLUMNS)
+    """Identity of a raw request row: equal only for exact repeats, null and empty text told apart."""
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in ROW_COLUMNS])
+    return F.concat_ws("-", content_id(*ROW_COLUMNS), nulls)
 
 
 def normalize(validated: DataFrame) -> DataFrame:

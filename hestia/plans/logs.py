@@ -29,14 +29,16 @@ def search_logs(spark: SparkSession, folder: str, service: str | None = None, le
     lower case do not match.  ``limit`` 0 returns every match; otherwise the
     limit is a bounded top-k (no global sort).
     """
-    rows = _logs(spark, folder)
+    rows = read_table(spark, folder, "service_logs")
     if service is not None:
         rows = rows.where(F.col("service") == service)
     if level is not None:
         rows = rows.where(F.col("level") == level.upper())
     if request_id is not None:
         rows = rows.where(F.col("request_id") == request_id)
-    rows = rows.select("source", "id", "created_at", "level", "logger_name", "service", "request_id", "message")
+    # Repeated rows are exact copies, so they are dropped after the filter.
+    rows = L.distinct_log_rows(rows, ["created_at", "level", "logger_name", "service", "request_id", "message"]).select(
+        "source", "id", "created_at", "level", "logger_name", "service", "request_id", "message")
     ordered = rows.orderBy(F.col("created_at").desc(), F.col("id").desc(), F.col("source"))
     return ordered.limit(limit) if limit else ordered
 
@@ -103,13 +105,13 @@ UNION ALL SELECT 'all', count(*)::BIGINT, min(created_at), max(created_at) FROM
 def combine_service_logs(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
     """The newest ``limit`` rows of each source's log, stacked with a rank.
 
-    The per-source limit is a ranking window with a row-number filter, which
-    Spark runs as a per-partition top-k before the shuffle.
+    The per-source limit is a ranking window with a filter, which Spark runs
+    as a per-partition top-k before the shuffle.  Copies of a row share a rank and are dropped last.
     """
-    rows = _logs(spark, folder, ["created_at", "level", "message"])
+    rows = read_table(spark, folder, "service_logs")
     w = Window.partitionBy("source").orderBy(F.col("created_at").desc(), F.col("id").desc())
-    return rows.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= limit) \
-        .select("source", "rank", "id", "created_at", "level", "message")
+    return rows.withColumn("rank", F.dense_rank().over(w).cast("int")).where(F.col("rank") <= limit) \
+        .dropDuplicates(["source", "id"]).select("source", "rank", "id", "created_at", "level", "message")
 
 
 COMBINE_SERVICE_LOGS_SQL = f"""WITH {_LOGS_CTE}
@@ -120,7 +122,8 @@ WHERE rank <= 10"""
 
 def request_traces(spark: SparkSession, folder: str) -> DataFrame:
     """Each logged request tied to its response or error line by (source, request id)."""
-    rows = _logs(spark, folder, ["created_at", "message"]).withColumn("_v", L.message_json(F.col("message"))).where(F.col("_v").isNotNull())
+    # The earliest and latest lines are the same with and without repeated rows.
+    rows = read_table(spark, folder, "service_logs").withColumn("_v", L.message_json(F.col("message"))).where(F.col("_v").isNotNull())
     rows = rows.select(
         "source", "id", "created_at",
         L.field(F.col("_v"), "event").alias("event"),

@@ -399,12 +399,12 @@ def approve_versions(spark: SparkSession, folder: str, out_dir: str | None = Non
         F.element_at(F.array(*map(F.lit, RISK_LEVELS)), risk + 1).alias("risk_level"),
     )
     out_dir = out_dir or fresh_dir(spark, "approvals")
-    replayed.select(*versions.columns).withColumn("stage", replayed["stage_after"]) \
+    replayed.withColumn("stage", F.col("stage_after")).select(*versions.columns) \
         .write.mode("errorifexists").parquet(f"{out_dir}/versions")
     applied = R.applicable_actions(actions, versions.dropDuplicates(["model_name", "version"]))
     applied.select(
         "action_id", "model_name", "model_version", F.col("act").alias("action"), "approver", "approval_timestamp",
-        F.when((F.col("act") == "REJECT") & (F.coalesce(F.trim("comments"), F.lit("")) == ""), F.lit(R.NO_REASON))
+        F.when((F.col("act") == "REJECT") & (F.coalesce("comments", F.lit("")) == ""), F.lit(R.NO_REASON))
         .otherwise(F.col("comments")).alias("comments"),
     ).write.mode("errorifexists").parquet(f"{out_dir}/audit")
     return result
@@ -586,7 +586,7 @@ def feature_importance_by_model_type(spark: SparkSession, folder: str) -> DataFr
     runs = R.active_runs(read_table(spark, folder, "training_runs")).where(F.col("status") == "FINISHED")
     entries = runs.select("model_type", F.explode("metrics").alias("m")).where(
         F.col("m.key").startswith(IMPORTANCE_PREFIX) & is_finite(F.col("m.value")))
-    agg = entries.groupBy("model_type", F.substring("m.key", len(IMPORTANCE_PREFIX) + 1, 1000).alias("feature")).agg(
+    agg = entries.groupBy("model_type", F.col("m.key").substr(F.lit(len(IMPORTANCE_PREFIX) + 1), F.length("m.key")).alias("feature")).agg(
         F.count(F.lit(1)).alias("runs"), F.avg("m.value").alias("mean_importance"))
     w = Window.partitionBy("model_type").orderBy(F.col("mean_importance").desc(), F.col("feature"))
     return agg.select("model_type", "feature", "runs", "mean_importance", F.row_number().over(w).cast("int").alias("rank"))

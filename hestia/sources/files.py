@@ -107,7 +107,10 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
     row order and partitioning do not matter but adding, removing, repeating
     or editing a row changes the result.
     """
-    cols = [F.col(c) for c in df.columns]
+    # Spark's hashes skip nulls, so each column also gives a flag; nested values are hashed as text that keeps nulls.
+    nested = {f.name for f in df.schema if f.dataType.typeName() in ("array", "struct", "map")}
+    value = lambda c: F.to_json(F.struct(F.col(f"`{c}`")), {"ignoreNullFields": "false"}) if c in nested else F.col(f"`{c}`")
+    cols = [x for c in df.columns for x in (F.col(f"`{c}`").isNull(), value(c))]
     agg = df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
@@ -154,7 +157,7 @@ def _read_footers(batches):
                     meta = pq.read_metadata(fh)
                 rows, cols = int(meta.num_rows), len(meta.schema.to_arrow_schema().names)
             except Exception as exc:  # an unreadable file is reported, not fatal
-                err = f"{type(exc).__name__}: {str(exc)[:200]}"
+                err = f"{type(exc).__name__}: {exc}"
             out.append((os.path.basename(path), rows, cols, round(size / 1048576, 2), err))
         yield pd.DataFrame(out, columns=["file", "rows", "columns", "size_mib", "error"]).astype(
             {"rows": "Int64", "columns": "Int32"})

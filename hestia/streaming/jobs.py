@@ -65,7 +65,7 @@ def latest_versions(spark: SparkSession, out_dir: str, keys: list[str], values:
 # ------------------------------------------------------- request metrics --
 
 def request_metrics_stream(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
-                           lateness: str = DEFAULT_LATENESS, files_per_batch: int | None = 1) -> DataFrame:
+                           lateness: str = DEFAULT_LATENESS, files_per_batch: int | None = None) -> DataFrame:
     """Per-service five-minute request counts and error percentages, late rows included."""
     ev = read_stream(spark, source, schema, files_per_batch).withWatermark("ts", lateness) \
         .dropDuplicatesWithinWatermark(["request_id", "service"])
@@ -81,7 +81,7 @@ def request_metrics_stream(spark: SparkSession, source: str, schema, out_dir: st
 
 
 def latency_quantiles_stream(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
-                             lateness: str = DEFAULT_LATENESS, files_per_batch: int | None = 1) -> DataFrame:
+                             lateness: str = DEFAULT_LATENESS, files_per_batch: int | None = None) -> DataFrame:
     """Hourly p50/p95 latency per service from bucket counts kept as streaming state."""
     ev = read_stream(spark, source, schema, files_per_batch).withWatermark("ts", lateness) \
         .dropDuplicatesWithinWatermark(["request_id", "service"]).where(F.col("duration").isNotNull())
@@ -100,7 +100,7 @@ def latency_quantiles_stream(spark: SparkSession, source: str, schema, out_dir:
 # ------------------------------------------------------------------ logs --
 
 def ingest_logs_stream(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
-                       lateness: str = DEFAULT_LATENESS, files_per_batch: int | None = 1) -> DataFrame:
+                       lateness: str = DEFAULT_LATENESS, files_per_batch: int | None = None) -> DataFrame:
     """Append both services' log rows to one log table partitioned by log date.
 
     Level threshold applied, service and request id recovered from the
@@ -119,7 +119,7 @@ def ingest_logs_stream(spark: SparkSession, source: str, schema, out_dir: str, c
 # --------------------------------------------------------------- scoring --
 
 def stream_scoring(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
-                   lateness: str = "1 day", files_per_batch: int | None = 1) -> DataFrame:
+                   lateness: str = "1 day", files_per_batch: int | None = None) -> DataFrame:
     """Validate, normalize, score and answer each arriving request.
 
     Scored and valid rows (with their response envelope) go to the response
@@ -194,7 +194,7 @@ def _rate_step(limit: int, window_us: int):
 
 def rate_limit_stream(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
                       limit: int = rl.DEFAULT_LIMIT, window_seconds: int = rl.DEFAULT_WINDOW_SECONDS,
-                      lateness: str = "1 minute", files_per_batch: int | None = 1) -> DataFrame:
+                      lateness: str = "1 minute", files_per_batch: int | None = None) -> DataFrame:
     """First-hit fixed-window rate limiting of requests arriving in time order.
 
     The state per (client, route) is the open window's start and count; it
@@ -221,7 +221,7 @@ def rate_limit_stream(spark: SparkSession, source: str, schema, out_dir: str, ch
 # ---------------------------------------------------------- service status --
 
 def service_status_stream(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
-                          files_per_batch: int | None = 1) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     """Latest up/down value per service instance from scraped samples arriving as a stream.
 
     The state is one (latest time, value) per instance, kept by a streaming
@@ -239,7 +239,7 @@ def service_status_stream(spark: SparkSession, source: str, schema, out_dir: str
 # ----------------------------------------------------- counts and histograms --
 
 def request_counts_stream(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
-                          lateness: str = DEFAULT_LATENESS, files_per_batch: int | None = 1) -> DataFrame:
+                          lateness: str = DEFAULT_LATENESS, files_per_batch: int | None = None) -> DataFrame:
     """Requests by service, method, endpoint and status code, maintained from a stream of events."""
     ev = read_stream(spark, source, schema, files_per_batch).withWatermark("ts", lateness) \
         .dropDuplicatesWithinWatermark(["request_id", "service"])
@@ -251,7 +251,7 @@ def request_counts_stream(spark: SparkSession, source: str, schema, out_dir: str
 
 
 def latency_histogram_stream(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
-                             lateness: str = DEFAULT_LATENESS, files_per_batch: int | None = 1) -> DataFrame:
+                             lateness: str = DEFAULT_LATENESS, files_per_batch: int | None = None) -> DataFrame:
     """Cumulative latency buckets per service, method and endpoint, maintained from a stream."""
     ev = read_stream(spark, source, schema, files_per_batch).withWatermark("ts", lateness) \
         .dropDuplicatesWithinWatermark(["request_id", "service"])

@@ -31,7 +31,7 @@ def sequential_replay(versions: pd.DataFrame, actions: pd.DataFrame) -> dict:
             stage[key] = "Production"
         elif a.act == "REJECT":
             c = a.comments
-            reason[key] = "No reason provided" if c is None or str(c).strip() == "" else c
+            reason[key] = "No reason provided" if c is None or c == "" else c
     return {k: (stage[k], last.get(k), reason.get(k)) for k in stage}
 
 
