@@ -104,7 +104,7 @@ def global_ordinal(
         first = order_cols[0]
         probs = [i / buckets for i in range(1, buckets)]
         cuts = sorted(set(v for v in df.approxQuantile(first, probs, 1.0 / (4 * buckets))
-                          if v is not None and not math.isnan(v)))
+                          if v is not None and math.isfinite(v)))
         splits = [-math.inf] + cuts + [math.inf]
         tmp = "_ord_value"
         bucketed = df.withColumn(tmp, F.col(first).cast("double"))
@@ -135,14 +135,35 @@ def _hash_bucket(col: str, bits: int = 10) -> Column:
 
 def train_test_split(usable: DataFrame, test_fraction: float = TEST_FRACTION,
                      salt: str = SPLIT_SALT) -> DataFrame:
-    """Add ``split`` ('train'/'test'): the ceil(f n) rows first in hash order are test."""
+    """Add ``split`` ('train'/'test'): the ceil(f n) rows first in hash order are test.
+
+    Only the first train row in that order is looked up; every row is then
+    compared with it, so no row moves.
+    """
     keyed = usable.withColumn("_split_hash", portable_hash(F.col(RECORD_ID), salt))
-    ranked = global_ordinal(keyed, ["_split_hash", RECORD_ID], "_split_pos",
-                            bucket=_hash_bucket("_split_hash"), total="_split_n")
-    n_test = F.ceil(F.lit(test_fraction) * F.col("_split_n"))
-    return ranked.withColumn(
-        "split", F.when(F.col("_split_pos") < n_test, "test").otherwise("train")
-    ).drop("_split_hash", "_split_pos", "_split_n")
+    first_train = row_at(keyed, "_split_hash", RECORD_ID, lambda n: math.ceil(test_fraction * n))
+    if first_train is None:
+        is_test = F.lit(True)
+    else:
+        hashed, record = first_train
+        is_test = (F.col("_split_hash") < hashed) | ((F.col("_split_hash") == hashed) & (F.col(RECORD_ID) < record))
+    return keyed.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("_split_hash")
+
+
+def row_at(df: DataFrame, hash_col: str, id_col: str, position) -> tuple | None:
+    """(hash, id) of the row at ``position(row count)`` in that order, or None past the end.
+
+    The counts of 1024 hash ranges tell which range holds it, and only that range is sorted.
+    """
+    slim = df.select(hash_col, id_col, _hash_bucket(hash_col).alias("_range"))
+    sizes = slim.groupBy("_range").count().orderBy("_range").collect()
+    left = position(sum(r["count"] for r in sizes))
+    for r in sizes:
+        if left < r["count"]:
+            found = slim.filter(F.col("_range") == r["_range"]).orderBy(hash_col, id_col).offset(left).first()
+            return found[hash_col], found[id_col]
+        left -= r["count"]
+    return None
 
 
 def assign_folds(train: DataFrame, k: int = DEFAULT_FOLDS, salt: str = FOLD_SALT,
@@ -215,7 +236,7 @@ def describe_columns(df: DataFrame, columns: list[str], buckets: int = 256) -> D
     sketch = numeric.agg(*[F.percentile_approx(c, probs, 4 * buckets).alias(c) for c in columns]).first()
     splits = []
     for c in columns:
-        cuts = sorted(set(v for v in (sketch[c] or []) if v is not None))
+        cuts = sorted(set(v for v in (sketch[c] or []) if v is not None and math.isfinite(v)))
         splits.append([-math.inf] + cuts + [math.inf])
     bucketed = Bucketizer(splitsArray=splits, inputCols=list(columns),
                           outputCols=[f"_b{i}" for i in range(len(columns))],

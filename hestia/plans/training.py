@@ -29,7 +29,6 @@ FEATURES = list(prep.FEATURES)
 LABEL = prep.LABEL
 RIDGE_GRID = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)
 MIN_SEGMENT_ROWS = 10
-MAX_BROADCAST_SEGMENTS = 100_000
 
 
 def _nan(col: str) -> str:
@@ -288,10 +287,6 @@ def segment_model_quality(spark: SparkSession, folder: str, min_rows: int = MIN_
             model = mo.fit(m, "ols")
             coef_rows.append((seg, float(model.raw_intercept), [float(c) for c in model.raw_coef]))
     coefs = spark.createDataFrame(coef_rows, "c_segment string, c0 double, c array<double>")
-    # One small row per segment, built on the driver: broadcast while that
-    # count stays small, otherwise a plain join.
-    if len(coef_rows) <= MAX_BROADCAST_SEGMENTS:
-        coefs = F.broadcast(coefs)
     scored = rows.join(coefs, rows["segment"].eqNullSafe(coefs["c_segment"]), "left")
     pred = F.col("c0")
     for i, f in enumerate(FEATURES):
