@@ -15,7 +15,6 @@ import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hestia.llm.common import list_column, text_or_empty
 from hestia.session import ship_package
