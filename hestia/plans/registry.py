@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hestia.functions.columns import decimal_text_to_double, entry_value, is_finite, version_number
+from hestia.functions.columns import decimal_text_to_double, is_finite
 from hestia.operators import runs as R
 from hestia.operators.evaluation import RISK_LEVELS
 from hestia.session import fresh_dir
