@@ -96,3 +96,41 @@ def body_class(content_type: Column, body: Column) -> Column:
         .when(~parses, "_parse_error")
         .otherwise("parsed")
     )
+
+
+def trace_lines(logs: DataFrame) -> DataFrame:
+    """The request and response lines among the log rows, with the small fields a trace needs.
+
+    Works on batch and streaming frames alike.
+    """
+    v = F.col("_v")
+    lines = logs.withColumn("_v", message_json(F.col("message"))).where(v.isNotNull()).select(
+        "source", "id", "created_at",
+        field(v, "event").alias("event"),
+        field(v, "request_id").alias("request_id"),
+        field(v, "path").alias("path"),
+        field(v, "status_code", "int").alias("status_code"),
+        field(v, "duration", "double").alias("duration"),
+    )
+    return lines.where(F.col("request_id").isNotNull() & F.col("event").isin("request", "response", "error"))
+
+
+def traces(lines: DataFrame) -> DataFrame:
+    """One row per logged request: its earliest path and its latest response or error.
+
+    The earliest and latest lines are the same with and without repeated rows,
+    so nothing is de-duplicated.
+    """
+    at = F.struct("created_at", "id")
+    is_request = F.col("event") == "request"
+    found = lines.groupBy("source", "request_id").agg(
+        F.count_if(is_request).alias("_requests"),
+        F.min_by("path", F.when(is_request, at)).alias("path"),
+        F.max_by(F.struct("event", "status_code", "duration"), F.when(~is_request, at)).alias("_r"),
+    ).where(F.col("_requests") > 0)
+    return found.select(
+        "source", "request_id", "path",
+        F.coalesce(F.col("_r.event"), F.lit("missing")).alias("outcome"),
+        F.col("_r.status_code").alias("status_code"),
+        F.round(F.col("_r.duration"), 4).alias("duration"),
+    )

@@ -38,6 +38,19 @@ def window_start(ts: Column, seconds: int) -> Column:
     return F.window(ts, f"{seconds} seconds").start
 
 
+def sliding_rate(minutes: DataFrame) -> DataFrame:
+    """Requests per second over five-minute windows starting every minute.
+
+    ``minutes`` has the requests ``n`` per (service, ``minute``).  Each
+    non-empty minute feeds the five windows that contain it, so the window
+    expansion runs over this small table, not over the events.
+    """
+    expanded = minutes.select("service", "n", "minute", F.explode(F.sequence(F.lit(0), F.lit(4))).alias("k")) \
+        .select("service", "n", (F.col("minute") - F.make_dt_interval(mins=F.col("k"))).alias("window_start"))
+    agg = expanded.groupBy("service", "window_start").agg(F.sum("n").cast("bigint").alias("requests"))
+    return agg.select("service", "window_start", "requests", (F.col("requests") / F.lit(300.0)).alias("rate"))
+
+
 def cumulative_bucket_counts(duration: Column, bounds=LATENCY_BOUNDS) -> list[Column]:
     """Aggregates: count of non-null durations <= each bound, then the +Inf count."""
     return [F.count_if(duration <= F.lit(b)) for b in bounds] + [F.count(duration)]

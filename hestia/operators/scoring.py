@@ -165,14 +165,15 @@ def row_key() -> Column:
     return F.concat_ws("-", content_id(*ROW_COLUMNS), nulls)
 
 
-def normalize(validated: DataFrame) -> DataFrame:
-    """Valid predict requests as internal snake_case records with a filled request id."""
+def normalize(validated: DataFrame, *extra: str) -> DataFrame:
+    """Valid predict requests as internal snake_case records with a filled request id, then ``extra`` columns."""
     rows = validated.where(F.col("valid") & F.col("endpoint").isin(*PREDICT_ROUTES))
     return rows.select(
         filled_request_id().alias("request_id"),
         "received_at",
         *[F.col(f"p_{ext}").alias(internal) for ext, internal in PREDICT_FIELDS],
         F.col(f"p_{CATEGORY_FIELD}").alias("ocean_proximity"),
+        *extra,
     )
 
 

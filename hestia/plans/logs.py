@@ -122,27 +122,7 @@ WHERE rank <= 10"""
 
 def request_traces(spark: SparkSession, folder: str) -> DataFrame:
     """Each logged request tied to its response or error line by (source, request id)."""
-    # The earliest and latest lines are the same with and without repeated rows.
-    rows = read_table(spark, folder, "service_logs").withColumn("_v", L.message_json(F.col("message"))).where(F.col("_v").isNotNull())
-    rows = rows.select(
-        "source", "id", "created_at",
-        L.field(F.col("_v"), "event").alias("event"),
-        L.field(F.col("_v"), "request_id").alias("request_id"),
-        L.field(F.col("_v"), "path").alias("path"),
-        L.field(F.col("_v"), "status_code", "int").alias("status_code"),
-        L.field(F.col("_v"), "duration", "double").alias("duration"),
-    ).where(F.col("request_id").isNotNull())
-    requests = rows.where(F.col("event") == "request").groupBy("source", "request_id").agg(
-        F.min_by("path", F.struct("created_at", "id")).alias("path"))
-    responses = rows.where(F.col("event").isin("response", "error")).groupBy("source", "request_id").agg(
-        F.max_by(F.struct("event", "status_code", "duration"), F.struct("created_at", "id")).alias("r"))
-    j = requests.join(responses, ["source", "request_id"], "left")
-    return j.select(
-        "source", "request_id", "path",
-        F.coalesce(F.col("r.event"), F.lit("missing")).alias("outcome"),
-        F.col("r.status_code").alias("status_code"),
-        F.round(F.col("r.duration"), 4).alias("duration"),
-    )
+    return L.traces(L.trace_lines(read_table(spark, folder, "service_logs")))
 
 
 REQUEST_TRACES_SQL = f"""WITH {_LOGS_CTE},

@@ -60,22 +60,10 @@ GROUP BY service, method, endpoint, status_code"""
 
 
 def request_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests per second over sliding five-minute windows starting every minute.
-
-    Events are first counted per (service, minute); each non-empty minute
-    then feeds the five windows that contain it, so the window expansion
-    runs over the small per-minute table, not over the events.
-    """
+    """Requests per second over sliding five-minute windows starting every minute."""
     minutes = _events(spark, folder, ["ts"]).groupBy("service", M.window_start(F.col("ts"), 60).alias("minute")) \
         .agg(F.count(F.lit(1)).alias("n"))
-    expanded = minutes.select(
-        "service", "n",
-        F.explode(F.sequence(F.lit(0), F.lit(4))).alias("k"),
-        "minute",
-    ).select("service", "n", (F.col("minute") - F.make_dt_interval(mins=F.col("k"))).alias("window_start"))
-    agg = expanded.groupBy("service", "window_start").agg(F.sum("n").alias("requests"))
-    return agg.select("service", "window_start", F.col("requests").cast("bigint").alias("requests"),
-                      (F.col("requests") / F.lit(float(FIVE_MINUTES))).alias("rate"))
+    return M.sliding_rate(minutes)
 
 
 REQUEST_RATE_SQL = f"""WITH {_EVENTS_CTE},

@@ -233,6 +233,31 @@ def grid_search(spark: SparkSession, folder: str, alphas=RIDGE_GRID) -> DataFram
     return spark.createDataFrame(rows, "alpha double, mean_r2 double, std_r2 double, rank int, is_best boolean")
 
 
+LINEAR_GRIDS = (
+    *(("lasso", a, 1.0) for a in (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)),
+    *(("elastic", a, r) for a in (0.001, 0.01, 0.1, 1.0, 10.0) for r in (0.1, 0.3, 0.5, 0.7, 0.9)),
+)
+LABEL_UNIT = 100_000.0  # the searches' penalties are stated for labels in this unit
+
+
+def grid_search_linear(spark: SparkSession, folder: str, grid=LINEAR_GRIDS) -> DataFrame:
+    """Every lasso and elastic-net candidate scored by mean cross-validated R², ranked per model kind.
+
+    The label is in units of 100,000 dollars.  One scan gives the moments of
+    the five folds; every candidate is solved from these.
+    """
+    rows = usable(spark, folder).withColumn(LABEL, F.col(LABEL) / LABEL_UNIT)
+    folds = {k[0]: m for k, m in mo.collect_moments(prep.contiguous_folds(rows), FEATURES, LABEL, ["fold"]).items()}
+    scored = [(kind, alpha, ratio, *lin.summarize(lin.fold_scores(folds, "elastic", alpha, ratio)))
+              for kind, alpha, ratio in grid]
+    out = []
+    for kind in dict.fromkeys(c[0] for c in grid):
+        ranked = lin.ranked_with_ties([c for c in scored if c[0] == kind], score=lambda c: c[3], tie=lambda c: c[1:3])
+        out += [(*c, rank) for rank, c in enumerate(ranked, start=1)]
+    return spark.createDataFrame(out, "model_type string, alpha double, l1_ratio double, mean_r2 double, "
+                                      "std_r2 double, rank int")
+
+
 def random_alphas(n: int = 100, low: float = -3.0, high: float = 3.0, seed: int = 42) -> list[float]:
     """n distinct ridge alphas drawn without replacement from a log-spaced space of n points."""
     space = np.logspace(low, high, n)

@@ -97,6 +97,22 @@ def latency_quantiles_stream(spark: SparkSession, source: str, schema, out_dir:
                       M.histogram_quantile(0.95, c).alias("p95"))
 
 
+def request_rate_stream(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
+                        lateness: str = DEFAULT_LATENESS, files_per_batch: int | None = None) -> DataFrame:
+    """Requests per second over sliding five-minute windows, late rows included.
+
+    The stream keeps one count per service and minute; the windows are put
+    together from these counts, so an event touches one state row, not five.
+    """
+    ev = read_stream(spark, source, schema, files_per_batch).withWatermark("ts", lateness) \
+        .dropDuplicatesWithinWatermark(["request_id", "service"])
+    agg = ev.groupBy("service", F.window("ts", "1 minute").alias("w")).agg(F.count(F.lit(1)).alias("n")) \
+        .select("service", F.col("w.start").alias("minute"), "n")
+    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(out_dir))
+                  .option("checkpointLocation", checkpoint))
+    return M.sliding_rate(latest_versions(spark, out_dir, ["service", "minute"], ["n"]))
+
+
 # ------------------------------------------------------------------ logs --
 
 def ingest_logs_stream(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
@@ -116,6 +132,20 @@ def ingest_logs_stream(spark: SparkSession, source: str, schema, out_dir: str, c
                                               "request_id", "message")
 
 
+def request_traces_stream(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Each logged request's outcome, status and duration, unanswered requests included.
+
+    The stream only appends the small fields of request and response lines;
+    a request and its response meet when the table is read.  So no state has
+    to wait for an answer, however late it comes or in whatever order.
+    """
+    lines = L.trace_lines(read_stream(spark, source, schema, files_per_batch))
+    run_available(lines.writeStream.outputMode("append").foreachBatch(batch_log_writer(out_dir))
+                  .option("checkpointLocation", checkpoint))
+    return L.traces(spark.read.parquet(out_dir))
+
+
 # --------------------------------------------------------------- scoring --
 
 def stream_scoring(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,

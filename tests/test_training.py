@@ -161,3 +161,30 @@ def test_segment_model_quality_matches_numpy(spark, folder):
         y = g[t.LABEL].to_numpy(float)
         pred = x @ np.linalg.lstsq(x, y, rcond=None)[0]
         assert np.isclose(r.r2, 1 - ((y - pred) ** 2).mean() / y.var(), rtol=1e-6)
+
+
+def test_grid_search_linear_against_direct_fits(spark):
+    got = {(r.model_type, r.alpha, r.l1_ratio): r for r in t.grid_search_linear(spark, sf_dir()).collect()}
+    assert len(got) == 31
+    rows = t.usable(spark, sf_dir()).orderBy("record_id").toPandas()
+    x, y = rows[t.FEATURES].to_numpy(float), rows[t.LABEL].to_numpy(float) / 100_000
+    parts = np.array_split(np.arange(len(y)), 5)
+
+    def score(alpha, ratio):
+        out = []
+        for part in parts:
+            rest = np.setdiff1d(np.arange(len(y)), part)
+            mu, sd = x[rest].mean(0), x[rest].std(0)
+            w = brute_lasso((x[rest] - mu) / sd, y[rest], alpha * ratio, alpha * (1 - ratio))
+            miss = y[part] - y[rest].mean() - ((x[part] - mu) / sd) @ w
+            out.append(1 - (miss**2).sum() / (len(part) * y[part].var()))
+        return np.mean(out), np.std(out)
+
+    for kind, alpha, ratio in (("lasso", 0.1, 1.0), ("elastic", 0.1, 0.5), ("lasso", 100.0, 1.0)):
+        r = got[kind, alpha, ratio]
+        assert (r.mean_r2, r.std_r2) == pytest.approx(score(alpha, ratio), abs=1e-6)
+    for kind, n in (("lasso", 6), ("elastic", 25)):
+        mine = sorted((r for r in got.values() if r.model_type == kind), key=lambda r: r["rank"])
+        assert [r["rank"] for r in mine] == list(range(1, n + 1))
+        assert all(a.mean_r2 > b.mean_r2 - 1e-9 for a, b in zip(mine, mine[1:]))
+    assert got["lasso", 10.0, 1.0]["rank"] < got["lasso", 100.0, 1.0]["rank"]  # all coefficients are 0: a tie
