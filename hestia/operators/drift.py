@@ -6,12 +6,11 @@ up to v, over all v (the two-sample Kolmogorov-Smirnov statistic).
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hestia.operators.prep import range_splits, value_counts
+
 BUCKETS = 256
 
 
@@ -31,14 +30,8 @@ def distribution_gaps(baseline: DataFrame, live: DataFrame, group: str, measures
         baseline.select(F.lit(None).cast(kind).alias(group), *measures))
     probs = [i / buckets for i in range(1, buckets)]
     sketch = rows.agg(*[F.percentile_approx(m, probs, 4 * buckets).alias(m) for m in measures]).first()
-    splits = [[-math.inf, *sorted({v for v in sketch[m] or [0.0] if math.isfinite(v)} or {0.0}), math.inf]
-              for m in measures]
-    ranged = Bucketizer(splitsArray=splits, inputCols=measures, outputCols=[f"_range_{m}" for m in measures],
-                        handleInvalid="keep").transform(rows)
-    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"_range_{m}").alias("range"), F.col(m).alias("value"))
-                      for m in measures])
-    counts = ranged.select(group, F.explode(cells).alias("c")).groupBy(group, "c.measure", "c.range", "c.value") \
-        .agg(F.count(F.lit(1)).alias("n"))
+    counts = value_counts(rows, measures, [range_splits(sketch[m]) for m in measures], (group,)) \
+        .withColumnRenamed("column", "measure")
 
     is_base = F.col(group).isNull()
     base_n = F.when(is_base, F.col("n")).otherwise(0)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hestia.functions.columns import is_usable_number, normal_quantile_sql
 from hestia.operators.prep import global_ordinal
+from hestia.session import settled
 
 # Release gate thresholds and the plausible price bounds (dollars).
 GATE_MIN_R2 = 0.7
@@ -163,7 +164,7 @@ def residual_qq(df: DataFrame, e: str = "e", tie_key: str = "record_id") -> Data
         .otherwise((i - F.lit(0.3175)) / (n + F.lit(0.365)))
     )
     points = ranked.select(i.cast("bigint").alias("i"), m.alias("_m"), F.col(e).alias("ordered"))
-    points = points.select("i", F.expr(normal_quantile_sql("_m")).alias("theoretical"), "ordered")
+    points = settled(points.select("i", F.expr(normal_quantile_sql("_m")).alias("theoretical"), "ordered"))
     line = points.agg(
         F.regr_slope("ordered", "theoretical").alias("slope"),
         F.regr_intercept("ordered", "theoretical").alias("intercept"),

@@ -4,7 +4,9 @@
   a missing or NaN label or feature removed.
 * ``global_ordinal``: the 0-based position of every row in a total order,
   computed without an unpartitioned window (range buckets, per-bucket
-  counts, broadcast offsets, a row number inside each bucket).
+  counts, offsets, a row number inside each bucket).
+* ``blocks_in_order``: rows cut at given positions of an order, without
+  moving any row.
 * ``train_test_split`` and ``assign_folds``: reproducible assignment from a
   salted content hash, so the result does not depend on partitioning or row
   order; the test split holds exactly ``ceil(0.2 n)`` rows.
@@ -18,6 +20,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -77,6 +81,34 @@ def portable_hash(key: Column, salt: str) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
 
 
+def range_splits(cuts) -> list[float]:
+    """Borders of value ranges that cover every number, from approximate quantiles."""
+    finite = sorted({float(v) for v in cuts or () if v is not None and math.isfinite(v)})
+    return [-math.inf, *(finite or [0.0]), math.inf]
+
+
+def value_ranges(df: DataFrame, col: str, name: str, ranges: int = 1024) -> DataFrame:
+    """Add ``name``: the range that holds the value, of about ``ranges`` ordered ranges with similar row counts."""
+    cuts = df.approxQuantile(col, [i / ranges for i in range(1, ranges)], 1.0 / (4 * ranges))
+    tmp = "_range_value"
+    return Bucketizer(splits=range_splits(cuts), inputCol=tmp, outputCol=name, handleInvalid="keep") \
+        .transform(df.withColumn(tmp, F.col(col).cast("double"))).drop(tmp)
+
+
+def value_counts(df: DataFrame, columns: list[str], splits: list[list[float]], keys: tuple[str, ...] = ()) -> DataFrame:
+    """``keys, column, range, value, n``: how often each value of each column occurs.
+
+    Copies of a value are combined before the shuffle, so a value that fills
+    a column costs no more than a rare one.
+    """
+    ranged = Bucketizer(splitsArray=splits, inputCols=list(columns), outputCols=[f"_range_{c}" for c in columns],
+                        handleInvalid="keep").transform(df.select(*keys, *columns))
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_range_{c}").alias("range"), F.col(c).alias("value"))
+                      for c in columns])
+    return ranged.select(*keys, F.explode(cells).alias("c")).where(F.col("c.value").isNotNull()) \
+        .groupBy(*keys, "c.column", "c.range", "c.value").agg(F.count(F.lit(1)).alias("n"))
+
+
 def global_ordinal(
     df: DataFrame,
     order_cols: list[str],
@@ -93,7 +125,7 @@ def global_ordinal(
     monotone in the order), else from approximate quantiles of the first
     order column.  Each bucket is sorted on its own, so no task holds more
     than about ``1/buckets`` of the rows, and only the per-bucket counts
-    (at most ``buckets`` rows per partition) are broadcast back as offsets.
+    (at most ``buckets`` rows per partition) are joined back as offsets.
     With ``partition_cols`` the position restarts in every partition.
     ``total`` names an optional column holding the row count (per
     partition), taken from the same bucket counts, so no second pass counts
@@ -101,15 +133,7 @@ def global_ordinal(
     """
     parts = list(partition_cols or [])
     if bucket is None:
-        first = order_cols[0]
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = sorted(set(v for v in df.approxQuantile(first, probs, 1.0 / (4 * buckets))
-                          if v is not None and math.isfinite(v)))
-        splits = [-math.inf] + cuts + [math.inf]
-        tmp = "_ord_value"
-        bucketed = df.withColumn(tmp, F.col(first).cast("double"))
-        bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol="_ord_bucket",
-                              handleInvalid="keep").transform(bucketed).drop(tmp)
+        bucketed = value_ranges(df, order_cols[0], "_ord_bucket", buckets)
     else:
         bucketed = df.withColumn("_ord_bucket", bucket)
     keys = parts + ["_ord_bucket"]
@@ -119,8 +143,6 @@ def global_ordinal(
     running = Window.partitionBy(*parts).orderBy("_ord_bucket").rowsBetween(Window.unboundedPreceding, 0)
     offsets = counts.select(*keys, (F.sum("_ord_n").over(running) - F.col("_ord_n")).alias("_ord_offset"),
                             F.sum("_ord_n").over(Window.partitionBy(*parts)).alias("_ord_total"))
-    if not parts:
-        offsets = F.broadcast(offsets)
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     out = bucketed.join(offsets, keys).withColumn(name, F.col("_ord_offset") + F.row_number().over(w) - 1)
     if total:
@@ -140,56 +162,59 @@ def train_test_split(usable: DataFrame, test_fraction: float = TEST_FRACTION,
     Only the first train row in that order is looked up; every row is then
     compared with it, so no row moves.
     """
-    keyed = usable.withColumn("_split_hash", portable_hash(F.col(RECORD_ID), salt))
-    first_train = row_at(keyed, "_split_hash", RECORD_ID, lambda n: math.ceil(test_fraction * n))
-    if first_train is None:
-        is_test = F.lit(True)
-    else:
-        hashed, record = first_train
-        is_test = (F.col("_split_hash") < hashed) | ((F.col("_split_hash") == hashed) & (F.col(RECORD_ID) < record))
-    return keyed.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("_split_hash")
+    keyed = usable.withColumn("_hash", portable_hash(F.col(RECORD_ID), salt)).withColumn("_range", _hash_bucket("_hash"))
+    blocks = blocks_in_order(keyed, ["_hash", RECORD_ID], "_range", lambda n: [math.ceil(test_fraction * n)])
+    return keyed.withColumn("split", F.when(blocks == 0, "test").otherwise("train")).drop("_hash", "_range")
 
 
-def row_at(df: DataFrame, hash_col: str, id_col: str, position) -> tuple | None:
-    """(hash, id) of the row at ``position(row count)`` in that order, or None past the end.
+def blocks_in_order(df: DataFrame, order: list[str], range_col: str, positions) -> Column:
+    """The block of each row when all rows, in ``order``, are cut at some positions.
 
-    The counts of 1024 hash ranges tell which range holds it, and only that range is sorted.
+    ``positions`` gives the ascending cut positions from the row count, and
+    ``range_col`` must follow the order.  Row counts per range tell which
+    ranges hold the cuts; only these are sorted.  Every row is then compared
+    with the few rows at the cuts, so no row moves.
     """
-    slim = df.select(hash_col, id_col, _hash_bucket(hash_col).alias("_range"))
-    sizes = slim.groupBy("_range").count().orderBy("_range").collect()
-    left = position(sum(r["count"] for r in sizes))
+    slim = df.select(*order, range_col)
+    sizes = slim.groupBy(range_col).count().orderBy(range_col).collect()
+    places, start = [], 0
+    cuts = positions(sum(r["count"] for r in sizes))
     for r in sizes:
-        if left < r["count"]:
-            found = slim.filter(F.col("_range") == r["_range"]).orderBy(hash_col, id_col).offset(left).first()
-            return found[hash_col], found[id_col]
-        left -= r["count"]
-    return None
+        places += [(r[range_col], p - start) for p in cuts if start <= p < start + r["count"]]
+        start += r["count"]
+    block = F.lit(0)
+    if places:
+        at = F.row_number().over(Window.partitionBy(range_col).orderBy(*order)) - 1
+        wanted = reduce(or_, [(F.col(range_col) == r) & (F.col("_at") == i) for r, i in places])
+        found = slim.where(F.col(range_col).isin(sorted({r for r, _ in places}))).withColumn("_at", at).where(wanted).collect()
+        for row in found:
+            cut = F.struct(*[F.lit(row[c]).cast(df.schema[c].dataType).alias(c) for c in order])
+            block = block + (F.struct(*order) >= cut).cast("int")
+    return block
+
+
+def fold_starts(n: int, k: int) -> list[int]:
+    """Where folds 1..k-1 start when n rows are cut into k folds, the first n mod k one row larger."""
+    return [i * (n // k) + min(i, n % k) for i in range(1, k)]
 
 
 def assign_folds(train: DataFrame, k: int = DEFAULT_FOLDS, salt: str = FOLD_SALT,
                  name: str = "fold") -> DataFrame:
-    """Folds 0..k-1 of near-equal size, larger folds first, from a salted hash order."""
-    keyed = train.withColumn("_fold_hash", portable_hash(F.col(RECORD_ID), salt))
-    ranked = global_ordinal(keyed, ["_fold_hash", RECORD_ID], "_fold_pos",
-                            bucket=_hash_bucket("_fold_hash"))
-    return ranked.withColumn(name, (F.col("_fold_pos") % k).cast("int")).drop("_fold_hash", "_fold_pos")
+    """Folds 0..k-1 of near-equal size, larger folds first: blocks of a salted hash order."""
+    keyed = train.withColumn("_hash", portable_hash(F.col(RECORD_ID), salt)).withColumn("_range", _hash_bucket("_hash"))
+    fold = blocks_in_order(keyed, ["_hash", RECORD_ID], "_range", lambda n: fold_starts(n, k))
+    return keyed.withColumn(name, fold).drop("_hash", "_range")
 
 
 def contiguous_folds(df: DataFrame, order_col: str = RECORD_ID, k: int = DEFAULT_FOLDS,
                      name: str = "fold") -> DataFrame:
-    """Cut rows, in ``order_col`` order, into k contiguous folds.
+    """Cut rows, in the order of the unique ``order_col``, into k contiguous folds.
 
     The first ``n mod k`` folds hold one row more, as in unshuffled k-fold
     cross-validation.
     """
-    ranked = global_ordinal(df, [order_col], "_cv_pos", total="_cv_n")
-    n = F.col("_cv_n")
-    base = F.floor(n / F.lit(k))
-    extra = n % F.lit(k)
-    big = extra * (base + 1)
-    pos = F.col("_cv_pos")
-    fold = F.when(pos < big, F.floor(pos / (base + 1))).otherwise(extra + F.floor((pos - big) / base))
-    return ranked.withColumn(name, fold.cast("int")).drop("_cv_pos", "_cv_n")
+    ranged = value_ranges(df, order_col, "_range")
+    return df.withColumn(name, blocks_in_order(ranged, [order_col], "_range", lambda n: fold_starts(n, k)))
 
 
 @dataclass(frozen=True)
@@ -223,56 +248,37 @@ def describe_columns(df: DataFrame, columns: list[str], buckets: int = 256) -> D
     """Per column: count, mean, sample std, min, p25, p50, p75 and max.
 
     Nulls and NaN are ignored.  Quartiles are exact, interpolated linearly
-    between the order statistics at q*(count-1).  Instead of holding every
-    value of a column in one task, each column is range-bucketed on
-    approximate quantile cuts (a bounded sketch), sorted bucket by bucket,
-    and only the order statistics at the six needed positions are kept.
+    between the order statistics at q*(count-1).  One pass gives the plain
+    statistics and approximate quantiles; the second counts equal values, and
+    running counts inside ranges of values tell where each quartile lies.
     """
-    spark = df.sparkSession
     numeric = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    # Null out NaN so every aggregate and the sketch ignore it.
     numeric = numeric.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) for c in columns])
     probs = [i / buckets for i in range(1, buckets)]
-    sketch = numeric.agg(*[F.percentile_approx(c, probs, 4 * buckets).alias(c) for c in columns]).first()
-    splits = []
-    for c in columns:
-        cuts = sorted(set(v for v in (sketch[c] or []) if v is not None and math.isfinite(v)))
-        splits.append([-math.inf] + cuts + [math.inf])
-    bucketed = Bucketizer(splitsArray=splits, inputCols=list(columns),
-                          outputCols=[f"_b{i}" for i in range(len(columns))],
-                          handleInvalid="keep").transform(numeric)
-    long = bucketed.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"),
-                                     F.col(f"_b{i}").alias("bucket"))
-                            for i, c in enumerate(columns)])).alias("cv")
-    ).select("cv.column", "cv.value", "cv.bucket").where(F.col("value").isNotNull())
-    stats = long.groupBy("column").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    ranked = global_ordinal(long, ["value"], "pos", bucket=F.col("bucket"), partition_cols=["column"])
-    quart = []
-    for q in (0.25, 0.5, 0.75):
-        target = F.lit(q) * (F.col("count") - 1)
-        quart.append((q, F.floor(target), F.ceil(target), target - F.floor(target)))
-    wanted = F.lit(False)
-    for _, lo, hi, _ in quart:
-        wanted = wanted | (F.col("pos") == lo) | (F.col("pos") == hi)
-    picked = ranked.join(stats.select("column", "count"), "column").where(wanted)
-    qcols = []
-    for i, (q, lo, hi, frac) in enumerate(quart):
-        v_lo = F.max(F.when(F.col("pos") == lo, F.col("value")))
-        v_hi = F.max(F.when(F.col("pos") == hi, F.col("value")))
-        qcols.append((v_lo + (v_hi - v_lo) * F.first(frac)).alias(f"p{int(q * 100)}"))
-    quartiles = picked.groupBy("column").agg(*qcols)
-    present = spark.createDataFrame([(c,) for c in columns], "column string")
-    return present.join(stats, "column", "left").join(quartiles, "column", "left").select(
-        "column",
-        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-        "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-        "min", "p25", "p50", "p75", "max",
-    )
+    summary = numeric.agg(*[F.struct(
+        F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"), F.min(c).alias("min"),
+        F.max(c).alias("max"), F.percentile_approx(c, probs, 4 * buckets).alias("cuts")).alias(c) for c in columns]).first()
+    stats = df.sparkSession.createDataFrame(
+        [(c, *summary[c][:5]) for c in columns],
+        "column string, count bigint, mean double, std double, min double, max double")
+
+    counts = value_counts(numeric, columns, [range_splits(summary[c]["cuts"]) for c in columns])
+    before = Window.partitionBy("column").orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = counts.groupBy("column", "range").agg(F.sum("n").alias("_n"))
+    ranges = ranges.select("column", "range", (F.sum("_n").over(before) - F.col("_n")).alias("_start"))
+    inside = Window.partitionBy("column", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    placed = counts.withColumn("_end", F.sum("n").over(inside)).join(ranges, ["column", "range"]).select(
+        "column", "value", (F.col("_start") + F.col("_end") - F.col("n")).alias("first"),
+        (F.col("_start") + F.col("_end") - 1).alias("last"))
+
+    def quartile(q: float) -> Column:
+        at = F.lit(q) * (F.col("count") - 1)
+        value = lambda position: F.max(F.when(position.between(F.col("first"), F.col("last")), F.col("value")))
+        low, high = value(F.floor(at)), value(F.ceil(at))
+        # Equal neighbours need no interpolation, which infinite ones would not survive.
+        return F.when(low == high, low).otherwise(low + (high - low) * F.max(at - F.floor(at)))
+
+    quartiles = placed.join(stats.select("column", "count"), "column").groupBy("column").agg(
+        *[quartile(q).alias(f"p{int(q * 100)}") for q in (0.25, 0.5, 0.75)])
+    return stats.join(quartiles, "column", "left").select(
+        "column", "count", "mean", "std", "min", "p25", "p50", "p75", "max")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hestia.operators import prep
 from hestia.plans import registry
-from hestia.session import fresh_dir
+from hestia.session import fresh_dir, settled
 from hestia.sources import files
 from hestia.sources.tables import TABLES, read_table
 
@@ -114,7 +114,7 @@ def dataset_changes(spark: SparkSession, folder: str, manifest_path: str | None
     for name in TABLES:
         fp = files.table_fingerprint(read_table(spark, folder, name)).select(F.lit(name).alias("table"), "*")
         current = fp if current is None else current.unionByName(fp)
-    current = current.persist()
+    current = settled(current)
     out_dir = out_dir or fresh_dir(spark, "dataset-manifest")
     current.coalesce(1).write.mode("errorifexists").json(out_dir)
     if manifest_path is None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hestia.functions.columns import decimal_text_to_double, is_finite
 from hestia.operators import runs as R
 from hestia.operators.evaluation import RISK_LEVELS
-from hestia.session import fresh_dir
+from hestia.session import fresh_dir, settled
 from hestia.sources.tables import read_table
 
 # ---------------------------------------------------------------- SQL parts --
@@ -230,13 +230,13 @@ def register_best_models(spark: SparkSession, folder: str, out_dir: str | None =
     finite = F.filter("metrics", lambda e: is_finite(e["value"]))
     tags = F.transform(F.array_sort(F.transform(finite, lambda e: F.struct(e["key"].alias("k"), e["value"].alias("v")))),
                        lambda e: F.concat(F.lit("metric_"), e["k"], F.lit("="), e["v"].cast("string")))
-    result = winners.join(latest, "model_name", "left").select(
+    result = settled(winners.join(latest, "model_name", "left").select(
         "model_name",
         (F.coalesce(F.col("_max"), F.lit(0)) + 1).cast("decimal(38,0)").cast("string").alias("version"),
         "run_id",
         F.lit("None").alias("stage"),
         tags.alias("metric_tags"),
-    ).persist()
+    ))
     out_dir = out_dir or fresh_dir(spark, "model-versions")
     raw_versions = read_table(spark, folder, "model_versions")
     new_rows = result.join(runs.select("run_id", "start_time"), "run_id").select(
@@ -388,7 +388,7 @@ def approve_versions(spark: SparkSession, folder: str, out_dir: str | None = Non
     """
     versions = read_table(spark, folder, "model_versions")
     actions = read_table(spark, folder, "stage_actions")
-    replayed = R.replay_stage_actions(versions, actions).persist()
+    replayed = settled(R.replay_stage_actions(versions, actions))
     r2 = R.tag_metric("metric_test_r2")
     mape = R.tag_metric("metric_test_mape")
     fail_r2 = F.coalesce(~(r2 >= 0.7) | F.isnan(r2), F.lit(True))

@@ -71,7 +71,7 @@ def assign_folds(spark: SparkSession, folder: str) -> DataFrame:
 ASSIGN_FOLDS_SQL = f"""WITH {SPLIT_CTE},
 f AS (SELECT record_id, ('0x' || substr(md5('{prep.FOLD_SALT}:' || record_id::VARCHAR), 1, 15))::BIGINT AS h
       FROM split WHERE split = 'train')
-SELECT record_id, ((row_number() OVER (ORDER BY h, record_id) - 1) % 5)::INTEGER AS fold FROM f"""
+SELECT record_id, ntile(5) OVER (ORDER BY h, record_id)::INTEGER - 1 AS fold FROM f"""
 
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this library should carry.  UTC because every
 # timestamp in the data model is a UTC instant; AQE so that shuffle
@@ -68,6 +68,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """The rows, computed once and written to the shared checkpoint folder for every later use."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 _SHIPPED: set[int] = set()
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hestia.operators.prep import global_ordinal
 
 # Positional columns of the headerless evaluation files.
 HEADERLESS_COLUMNS = (
@@ -59,16 +58,15 @@ def read_headerless(spark: SparkSession, path: str, columns=HEADERLESS_COLUMNS,
 def positions(df: DataFrame, name: str = "position") -> DataFrame:
     """Row position across a set of Parquet files, in file-name then row order.
 
-    Each file is one ordered bucket of ``global_ordinal``: only the file list
-    (one row per file) is ranked centrally.
+    A row's position is its index in its file plus the rows of the files
+    before it, so rows are neither sorted nor moved for it.
     """
-    rows = df.select("*", F.col("_metadata.file_name").alias("_file"),
-                     F.col("_metadata.row_index").alias("_row_index"))
-    files = rows.select("_file").distinct()
-    files = files.select("_file", F.row_number().over(Window.orderBy("_file")).alias("_file_idx"))
-    ranked = global_ordinal(rows.join(files, "_file"), ["_file_idx", "_row_index"], name,
-                            bucket=F.col("_file_idx"))
-    return ranked.drop("_file", "_row_index", "_file_idx")
+    rows = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row_index"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, 0)
+    files = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    files = files.select("_file", (F.sum("_n").over(before) - F.col("_n")).alias("_start"))
+    return rows.join(files, "_file").withColumn(name, F.col("_start") + F.col("_row_index")) \
+        .drop("_file", "_row_index", "_start")
 
 
 def zip_by_position(spark: SparkSession, features_path: str, target_path: str) -> DataFrame:
