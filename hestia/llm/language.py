@@ -88,7 +88,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, grams: int = GRAMS) -> Filter
     """Learn the filter from ``text`` and non-null ``lang``.
 
     At most about ``sample`` documents per language are read, chosen by a hash
-    of the text; only ``grams`` n-grams per language reach the driver.  A filter
+    of the text, and copies count once; only ``grams`` n-grams per language reach the driver.  A filter
     holds up to 64 languages.
     """
     spark = labelled.sparkSession
@@ -102,7 +102,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, grams: int = GRAMS) -> Filter
     languages = sorted(sizes)
     chance = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, sample / sizes[lang]))])
     drawn = F.shiftrightunsigned(F.xxhash64("text"), 12) / F.lit(float(2**52))
-    chosen = labelled.filter(drawn < chance[F.col("lang")])
+    chosen = labelled.filter(drawn < chance[F.col("lang")]).distinct()  # copies are drawn together
 
     def count(batches):
         for batch in batches:
