@@ -91,20 +91,28 @@ def update_ledger(contents: DataFrame, ledger: DataFrame | None = None, rules: t
     return rows.select("blob", versions.alias("scanned"), F.array_sort(F.concat(*found)).alias("spans"))
 
 
+def blob_key() -> Column:
+    return F.unhex(F.sha2(text_or_empty("text"), 256))
+
+
+def scan_contents(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``blob`` and ``spans`` of every distinct text that has findings.
+
+    Copies of a text are combined before the shuffle, so a text that fills a
+    third of the corpus is scanned once and moves once per map task.
+    """
+    contents = docs.select(blob_key().alias("blob"), text_or_empty("text").alias("text")).dropDuplicates(["blob"])
+    return update_ledger(contents, ledger, rules).select("blob", "spans").filter(F.size("spans") > 0)
+
+
 def scan_secrets(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``doc_id, blob`` and ``spans`` of every row of ``docs``.
 
-    Copies of a text are combined before the shuffle, so a text that fills a
-    third of the corpus is scanned once and moves once per map task.  A null
-    text counts as empty, repeated and null ids keep their rows, and other
-    columns are ignored.  Positions are code points, ends exclusive.
+    A null text counts as empty, repeated and null ids keep their rows, and
+    other columns are ignored.  Positions are code points, ends exclusive.
     """
-    text = text_or_empty("text")
-    blob = F.unhex(F.sha2(text, 256))
-    contents = docs.select(blob.alias("blob"), text.alias("text")).dropDuplicates(["blob"])
-    entries = update_ledger(contents, ledger, rules).select("blob", "spans").filter(F.size("spans") > 0)
-    paths = docs.select("doc_id", blob.alias("blob"))
-    return paths.join(entries, "blob", "left").select(
+    paths = docs.select("doc_id", blob_key().alias("blob"))
+    return paths.join(scan_contents(docs, ledger, rules), "blob", "left").select(
         "doc_id", "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
@@ -123,9 +131,8 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     ``n_chars``, if there, follows the new text.  Overlapping spans are
     replaced together.
     """
-    blob = F.unhex(F.sha2(text_or_empty("text"), 256))
-    found = scan_secrets(docs).filter(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
-    joined = docs.withColumn("_key", blob).join(found.dropDuplicates(["_blob"]), F.col("_key") == F.col("_blob"), "left")
+    found = scan_contents(docs).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
+    joined = docs.withColumn("_key", blob_key()).join(found, F.col("_key") == F.col("_blob"), "left")
 
     def step(seen: Column, span: Column) -> Column:
         gap = F.substring(F.col("text"), (seen["at"] + 1).cast("int"), (span["start"] - seen["at"]).cast("int"))
