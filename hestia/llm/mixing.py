@@ -23,6 +23,7 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)  # by source in code-point order, repeating
 SHARE = 1.5  # words in the mix per word in the corpus
 MAX_EPOCHS = 2  # a source is repeated at most so often
 KEY_BUCKETS = 4096
+SPREAD = 64  # join keys per source
 
 
 def uniform(*cols: str | Column, seed: int) -> Column:
@@ -31,6 +32,17 @@ def uniform(*cols: str | Column, seed: int) -> Column:
     return (bits.cast("double") + 0.5) / F.lit(float(2**52))
 
 
+def with_source_row(rows: DataFrame, per_source: DataFrame) -> DataFrame:
+    """Add the columns of ``per_source``, which has one row per source (``_s``).
+
+    Each source is spread over ``SPREAD`` join keys, so that the documents of
+    a large one do not meet in one task.
+    """
+    spread = F.pmod(F.xxhash64("doc_id", "size"), F.lit(SPREAD))
+    each = per_source.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SPREAD - 1).cast("bigint"))))
+    return rows.join(each, F.col("source").eqNullSafe(F.col("_s")) & (spread == F.col("_part")), "left").drop("_s", "_part")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
                    share: float = SHARE, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """Add ``target`` to one row per source with its ``source_size``.
@@ -118,14 +130,14 @@ def mix_sources(docs: DataFrame, quality: DataFrame | None = None, seed: int = 7
     plan = targets.join(cut.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s")
     plan = plan.withColumnRenamed("source", "_s")
     this = F.struct("key", "doc_id", "size")
-    placed = keyed.join(plan, F.col("source").eqNullSafe(F.col("_s")), "left").withColumn(
+    placed = with_source_row(keyed, plan).withColumn(
         "_in", F.coalesce((F.col("bucket") < F.col("edge")) | ((F.col("bucket") == F.col("edge")) & (this <= F.col("_last"))),
                           F.lit(False)))
     miss = F.abs(F.col("gap") - F.col("size"))
     filler = placed.filter(~F.col("_in") & (miss < F.col("gap"))).groupBy("source").agg(
         F.min(F.struct(miss.alias("miss"), "key", "doc_id", "size")).alias("_fill"))
     filler = filler.select(F.col("source").alias("_s"), F.col("_fill.doc_id").alias("_fill"), F.col("_fill.size").alias("_fill_size"))
-    out = placed.drop("_s").join(filler, F.col("source").eqNullSafe(F.col("_s")), "left")
+    out = with_source_row(placed, filler)
     filled = F.coalesce((F.col("doc_id") == F.col("_fill")) & (F.col("size") == F.col("_fill_size")), F.lit(False))
     copies = F.col("epochs") + (F.col("_in") | filled).cast("long")
     return out.select("doc_id", "size", "source_size", "target", copies.alias("copies"),
