@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hestia.functions.columns import decimal_text_to_double, entry_value, nan_to_null, version_number
+from hestia.operators.prep import global_ordinal, value_ranges
+from hestia.session import settled
 
 # Parameters that count towards a tuned run's parameter count.
 TUNED_PARAMS = ("alpha", "l1_ratio", "max_depth", "min_samples_leaf", "n_estimators", "learning_rate")
@@ -69,46 +71,53 @@ def run_summary(runs: DataFrame) -> DataFrame:
     )
 
 
-def leaderboard_rank(partition: str = "experiment_name") -> Column:
-    """1..n by test_r2 descending, missing last, ties by run id."""
-    w = Window.partitionBy(partition).orderBy(F.col("test_r2").desc_nulls_last(), F.col("run_id"))
-    return F.row_number().over(w)
+def with_leaderboard_rank(runs: DataFrame) -> DataFrame:
+    """Add ``rank``: 1..n per experiment by test_r2 descending, missing last, ties by run id.
+
+    An experiment is ranked in ranges of its scores, and runs without a score
+    in ranges of their ids, so no task holds a whole experiment.
+    """
+    # Structs, because a null experiment or id counts as a value inside them.
+    keyed = settled(runs).withColumns({
+        "_experiment": F.struct("experiment_name"), "_miss": F.coalesce(-F.col("test_r2"), F.lit(float("nan")))})
+    ranged = value_ranges(keyed, "_miss", "_range")
+    bucket = F.struct("_range", F.when(F.isnan("_miss"), F.substring("run_id", 1, 2)))
+    ranked = global_ordinal(ranged, ["_miss", "run_id"], "_place", bucket, partition_cols=["_experiment"])
+    return ranked.select(*runs.columns, (F.col("_place") + 1).cast("int").alias("rank"))
 
 
-def weighted_selection(summary: DataFrame, min_r2: float = 0.6) -> DataFrame:
-    """Score candidates 0.7*m/max(m) + 0.2*(1-k/max(k)) + 0.1*(1-s/max(s)) per experiment.
+def best_runs(summary: DataFrame, min_r2: float = 0.6) -> DataFrame:
+    """The run of each experiment with the best 0.7*m/max(m) + 0.2*(1-k/max(k)) + 0.1*(1-s/max(s)).
 
     Candidates are runs with test_r2 >= min_r2, or every run with a test_r2
     when none passes.  A missing k or s adds nothing for its term, a zero
     maximum gives the term its full weight, and a lone candidate scores 1.
+    Ties go to the better place on the leaderboard.
     """
-    exp = Window.partitionBy("experiment_name")
-    ranked = summary.where(F.col("test_r2").isNotNull()).withColumn("lb_rank", leaderboard_rank())
-    ranked = ranked.withColumn("_any_pass", F.max((F.col("test_r2") >= min_r2).cast("int")).over(exp))
-    cand = ranked.where((F.col("_any_pass") == 0) | (F.col("test_r2") >= min_r2))
-    k = F.col("n_tuned_params").cast("double")
-    s = F.col("cv_std")
-    m = F.col("test_r2")
-    cand = cand.withColumns({
-        "_mx_m": F.max(m).over(exp),
-        "_mx_k": F.max(k).over(exp),
-        "_mx_s": F.max(s).over(exp),
-        "candidates": F.count(F.lit(1)).over(exp),
-    })
-
-    def term(weight: float, value: Column, mx: Column, inverse: bool) -> Column:
-        ratio = value / mx
-        part = (1 - ratio) if inverse else ratio
-        return F.when(value.isNull(), F.lit(0.0)).when(mx == 0, F.lit(weight)).otherwise(F.lit(weight) * part)
+    runs = summary.where(F.col("test_r2").isNotNull())
+    m, k, s = F.col("test_r2"), F.col("n_tuned_params").cast("double"), F.col("cv_std")
+    passes = m >= min_r2
+    some = F.count_if(passes) > 0
 
-    score = term(0.7, m, F.col("_mx_m"), False) + term(0.2, k, F.col("_mx_k"), True) + term(0.1, s, F.col("_mx_s"), True)
-    score = F.when(F.col("candidates") == 1, F.lit(1.0)).otherwise(score)
-    return cand.withColumn("score", score).drop("_any_pass", "_mx_m", "_mx_k", "_mx_s")
+    def over_candidates(of, value: Column) -> Column:
+        return F.when(some, of(F.when(passes, value))).otherwise(of(value))
 
+    limits = runs.groupBy(F.col("experiment_name").alias("_experiment")).agg(
+        some.alias("_some"), over_candidates(F.count, F.lit(1)).alias("candidates"),
+        *[over_candidates(F.max, value).alias(name) for name, value in (("_max_m", m), ("_max_k", k), ("_max_s", s))])
+    runs = runs.join(limits, F.col("experiment_name").eqNullSafe(F.col("_experiment"))).where(~F.col("_some") | passes)
 
-def pick_winners(scored: DataFrame) -> DataFrame:
-    w = Window.partitionBy("experiment_name").orderBy(F.col("score").desc(), F.col("lb_rank"))
-    return scored.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
+    def term(weight: float, value: Column, most: Column, inverse: bool) -> Column:
+        ratio = value / most
+        part = (1 - ratio) if inverse else ratio
+        return F.when(value.isNull(), F.lit(0.0)).when(most == 0, F.lit(weight)).otherwise(F.lit(weight) * part)
+
+    score = term(0.7, m, F.col("_max_m"), False) + term(0.2, k, F.col("_max_k"), True) + term(0.1, s, F.col("_max_s"), True)
+    scored = runs.withColumn("score", F.when(F.col("candidates") == 1, F.lit(1.0)).otherwise(score))
+    # NaN, from infinite metrics, is above every number here as in any descending order.
+    order = F.struct(~F.isnan("score"), -F.col("score"), -m, F.col("run_id"))
+    best = F.min_by(F.struct("run_id", "model_type", "score", "candidates"), order)
+    return scored.groupBy("experiment_name").agg(best.alias("_best")).select("experiment_name", "_best.*")
 
 
 # ---------------------------------------------------------------- versions --

@@ -60,11 +60,9 @@ def _summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Rank each experiment's active runs by held-out R² with key metrics."""
-    s = _summary(spark, folder)
-    return s.select(
+    return R.with_leaderboard_rank(_summary(spark, folder).select(
         "experiment_name", "run_id", "model_type", "test_r2", "test_rmse", "cv_mean", "cv_std",
-        "training_time", "tuned", "n_tuned_params", R.leaderboard_rank().cast("int").alias("rank"),
-    )
+        "training_time", "tuned", "n_tuned_params"))
 
 
 LEADERBOARD_SQL = f"""WITH {RUNS_CTE}
@@ -74,9 +72,7 @@ SELECT experiment_name, run_id, model_type, test_r2, test_rmse, cv_mean, cv_std,
 
 def select_best_model(spark: SparkSession, folder: str) -> DataFrame:
     """One winning run per experiment by weighted R², simplicity and CV stability."""
-    winners = R.pick_winners(R.weighted_selection(_summary(spark, folder)))
-    return winners.select("experiment_name", "run_id", "model_type", "score",
-                          F.col("candidates").cast("bigint").alias("candidates"))
+    return R.best_runs(_summary(spark, folder))
 
 
 SELECT_BEST_MODEL_SQL = f"""WITH {RUNS_CTE},
@@ -146,8 +142,8 @@ def complexity_vs_performance(spark: SparkSession, folder: str) -> DataFrame:
     complexity = F.coalesce(F.col("training_time"), F.col("n_tuned_params").cast("double"))
     kind = (F.when(F.col("training_time").isNotNull(), "training_time")
             .when(F.col("n_tuned_params").isNotNull(), "parameters"))
-    return s.select("run_id", "experiment_name", complexity.alias("complexity"), kind.alias("complexity_kind"),
-                    "test_r2", R.leaderboard_rank().cast("int").alias("rank"))
+    return R.with_leaderboard_rank(s.select(
+        "run_id", "experiment_name", complexity.alias("complexity"), kind.alias("complexity_kind"), "test_r2"))
 
 
 COMPLEXITY_VS_PERFORMANCE_SQL = f"""WITH {RUNS_CTE}
