@@ -4,8 +4,9 @@ One grouped aggregate computes, per group (a segment, a fold, a split...),
 the row count, the means and the centred co-moments of the features and the
 label.  Spark's ``covar_pop`` merges partial results with the parallel
 (Chan et al.) update, so the statistics are numerically stable and the scan
-is fully partial-aggregated.  Only ``(p+1)^2`` numbers per group reach the
-driver, where groups are merged and the small normal equations solved.
+is fully partial-aggregated.  For a few groups (folds, splits) the
+``(p+1)^2`` numbers of each reach the driver, where groups are merged and the
+small normal equations solved; many groups are solved on the executors.
 
 Solvers work on standardized features (mean and population std of the
 fitting rows; a zero std becomes 1) with an unpenalized intercept:
@@ -21,9 +22,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hestia.session import ship_package
+
 
 @dataclass
 class Moments:
@@ -70,19 +74,39 @@ def moment_aggregates(features, label: str) -> list:
 def collect_moments(df: DataFrame, features, label: str, keys: list[str] | None = None) -> dict:
     """Moments per group key tuple (``()`` without keys); one Spark aggregate."""
     keys = list(keys or [])
-    grouped = df.groupBy(*keys) if keys else df.groupBy()
-    rows = grouped.agg(*moment_aggregates(features, label)).collect()
+    rows = df.groupBy(*keys).agg(*moment_aggregates(features, label)).collect()
+    return {tuple(r[k] for k in keys): moments_of(r, len(features) + 1) for r in rows}
+
+
+def moments_of(row, dim: int) -> Moments:
+    """The moments in a row of ``moment_aggregates``."""
+    n = float(row["_n"])
+    mean = np.array([row[f"_mean_{i}"] for i in range(dim)], dtype=float)
+    m2 = np.zeros((dim, dim))
+    for i in range(dim):
+        for j in range(i, dim):
+            m2[i, j] = m2[j, i] = float(row[f"_cov_{i}_{j}"]) * n
+    return Moments(n, mean, m2)
+
+
+def fit_groups(df: DataFrame, features, label: str, key: str, min_rows: int) -> DataFrame:
+    """``key, intercept, coefficients`` of least squares per group with at least ``min_rows`` rows.
+
+    Every group becomes one row of moments; executors solve these rows, so
+    the number of groups is not limited by the driver.
+    """
+    ship_package(df.sparkSession)
     dim = len(features) + 1
-    out = {}
-    for r in rows:
-        n = float(r["_n"])
-        mean = np.array([r[f"_mean_{i}"] for i in range(dim)], dtype=float)
-        m2 = np.zeros((dim, dim))
-        for i in range(dim):
-            for j in range(i, dim):
-                m2[i, j] = m2[j, i] = float(r[f"_cov_{i}_{j}"]) * n
-        out[tuple(r[k] for k in keys)] = Moments(n, mean, m2)
-    return out
+
+    def solve(batches):
+        for batch in batches:
+            models = [fit(moments_of(row, dim)) for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(key), pa.array([m.raw_intercept for m in models], pa.float64()),
+                 pa.array([m.raw_coef for m in models], pa.list_(pa.float64()))], [key, "intercept", "coefficients"])
+
+    groups = df.groupBy(key).agg(*moment_aggregates(features, label)).where(F.col("_n") >= min_rows)
+    return groups.mapInArrow(solve, f"{key} {df.schema[key].dataType.simpleString()}, intercept double, coefficients array<double>")
 
 
 @dataclass

@@ -27,13 +27,15 @@ def _group(df: DataFrame, keys: list[str]):
     return df.groupBy(*keys) if keys else df.groupBy()
 
 
-def regression_metrics(df: DataFrame, y: str = "y", p: str = "p", keys: list[str] | None = None) -> DataFrame:
+def regression_metrics(df: DataFrame, y: str = "y", p: str = "p", keys: list[str] | None = None,
+                       also: dict[str, Column] | None = None) -> DataFrame:
     """rows, mse, rmse, mae, r2, mape, zero_labels, max_error, mean_error per group.
 
     r2 = 1 - mse / var_pop(y); a constant label gives 1 for a perfect fit
     and 0 otherwise.  MAPE skips zero labels, which are counted instead.
+    ``also`` names further aggregates to take in the same pass.
     """
-    keys = list(keys or [])
+    keys, also = list(keys or []), also or {}
     e = F.col(y) - F.col(p)
     agg = _group(df, keys).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -44,6 +46,7 @@ def regression_metrics(df: DataFrame, y: str = "y", p: str = "p", keys: list[str
         F.count_if(F.col(y) == 0).alias("zero_labels"),
         F.max(F.abs(e)).alias("max_error"),
         F.avg(e).alias("mean_error"),
+        *[value.alias(name) for name, value in also.items()],
     )
     r2 = (
         F.when(F.col("_var_y") == 0, F.when(F.col("mse") == 0, 1.0).otherwise(0.0))
@@ -60,9 +63,15 @@ def regression_metrics(df: DataFrame, y: str = "y", p: str = "p", keys: list[str
         F.col("zero_labels").cast("bigint").alias("zero_labels"),
         "max_error",
         "mean_error",
+        *also,
     )
 
 
+def coverage(p: str = "p", lower: float = PRICE_LOWER, upper: float = PRICE_UPPER) -> Column:
+    """Percent of predictions within the price bounds, as an aggregate."""
+    return F.count_if(F.col(p).between(F.lit(lower), F.lit(upper))) * 100.0 / F.count(F.lit(1))
+
+
 def explained_variance(df: DataFrame, y: str = "y", p: str = "p", keys: list[str] | None = None) -> DataFrame:
     """1 - var_pop(e)/var_pop(y): like r2, but blind to a constant offset."""
     keys = list(keys or [])
@@ -82,13 +91,9 @@ def bounds_coverage(df: DataFrame, p: str = "p", keys: list[str] | None = None,
     agg = _group(df, keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col(p).between(F.lit(lower), F.lit(upper))).alias("inside"),
+        coverage(p, lower, upper).alias("coverage"),
     )
-    return agg.select(
-        *keys,
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("inside").cast("bigint").alias("inside"),
-        (F.col("inside") * 100.0 / F.col("rows")).alias("coverage"),
-    )
+    return agg.select(*keys, F.col("rows").cast("bigint").alias("rows"), F.col("inside").cast("bigint").alias("inside"), "coverage")
 
 
 def prediction_stats(df: DataFrame, y: str = "y", p: str = "p", keys: list[str] | None = None) -> DataFrame:

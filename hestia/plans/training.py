@@ -300,26 +300,18 @@ def tune_refit_evaluate(spark: SparkSession, folder: str, alphas=RIDGE_GRID) ->
 def segment_model_quality(spark: SparkSession, folder: str, min_rows: int = MIN_SEGMENT_ROWS) -> DataFrame:
     """Per ocean-proximity segment: least squares fitted in-segment, its error metrics and release decision.
 
-    Segment moments come from one grouped aggregate; the per-segment
-    coefficients (one small row per segment) are joined back to score the
-    records, and the metrics are one more grouped aggregate.
+    Segment moments come from one grouped aggregate and are solved on the
+    executors; the coefficients (one small row per segment) are joined back to
+    score the records, and the metrics are one more grouped aggregate.
     """
     rows = usable(spark, folder).withColumn("segment", F.col("ocean_proximity"))
-    moments = mo.collect_moments(rows, FEATURES, LABEL, ["segment"])
-    coef_rows = []
-    for (seg,), m in moments.items():
-        if m.n >= min_rows:
-            model = mo.fit(m, "ols")
-            coef_rows.append((seg, float(model.raw_intercept), [float(c) for c in model.raw_coef]))
-    coefs = spark.createDataFrame(coef_rows, "c_segment string, c0 double, c array<double>")
-    scored = rows.join(coefs, rows["segment"].eqNullSafe(coefs["c_segment"]), "left")
-    pred = F.col("c0")
+    models = mo.fit_groups(rows, FEATURES, LABEL, "segment", min_rows).withColumnRenamed("segment", "_segment")
+    scored = rows.join(models, rows["segment"].eqNullSafe(models["_segment"]), "left")
+    pred = F.col("intercept")
     for i, f in enumerate(FEATURES):
-        pred = pred + F.col("c")[i] * F.col(f)
+        pred = pred + F.col("coefficients")[i] * F.col(f)
     scored = scored.select("segment", F.col(LABEL).alias("y"), pred.alias("p"))
-    metrics = ev.regression_metrics(scored, keys=["segment"])
-    cov = ev.bounds_coverage(scored, keys=["segment"]).select(F.col("segment").alias("_s"), "coverage")
-    j = metrics.join(cov, metrics["segment"].eqNullSafe(cov["_s"]))
+    j = ev.regression_metrics(scored, keys=["segment"], also={"coverage": ev.coverage()})
     enough = F.col("rows") >= min_rows
     gate = ev.gate_columns(F.col("r2"), F.col("mape"), F.col("coverage"))
     return j.select(
