@@ -80,27 +80,15 @@ def _export_dataset_sql() -> str:
 EXPORT_DATASET_SQL = _export_dataset_sql()
 
 
-def _list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
-    """(path, bytes) of every file under ``folder``, from the file system's own listing."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(conf)
-    found = []
-    it = fs.listFiles(root, True)
-    while it.hasNext():
-        st = it.next()
-        found.append((st.getPath().toString(), int(st.getLen())))
-    return sorted(found)
-
-
 def dataset_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every data file under the folder tree: rows, top-level columns, MiB, or the read error.
 
-    The file list comes from the file system; row and column counts come
-    from each file's Parquet footer, read in parallel on the executors.
+    Spark lists the folders; row and column counts come from each file's
+    Parquet footer, read in parallel on the executors.  Names that begin with
+    a dot or an underscore are not data files.
     """
-    return files.parquet_footers(spark, _list_files(spark, folder))
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.parquet_footers(found.select("path", F.col("length").alias("bytes")))
 
 
 def dataset_changes(spark: SparkSession, folder: str, manifest_path: str | None = None,

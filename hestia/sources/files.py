@@ -4,7 +4,7 @@
   columns (an id column is kept as is).
 * ``read_headerless``: positional CSV with the nine district columns.
 * ``zip_by_position``: pair two separately stored files row by row.
-* ``write_csv_copies`` / ``file_inventory`` / ``table_fingerprint``.
+* ``write_csv_copies`` / ``parquet_footers`` / ``table_fingerprint``.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hestia.session import ship_package
 
 # Positional columns of the headerless evaluation files.
 HEADERLESS_COLUMNS = (
@@ -121,20 +122,16 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
     )
 
 
-def parquet_footers(spark: SparkSession, paths: list[tuple[str, int]], name: str = "file") -> DataFrame:
-    """Rows, top-level columns and MiB of each file, read from its footer on the executors.
+def parquet_footers(listing: DataFrame) -> DataFrame:
+    """Rows, top-level columns and MiB of each file (``path, bytes``), read from its footer on the executors.
 
-    Only the file list passes through the driver; each task opens its files'
-    footers with Arrow, so the data pages are never read.  A file that cannot
-    be read reports its error instead.
+    Each task opens its files' footers with Arrow, so the data pages are never
+    read.  A file that cannot be read reports its error instead.
     """
-    from hestia.session import ship_package
-
+    spark = listing.sparkSession
     ship_package(spark)
-    listing = spark.createDataFrame(paths, "path string, bytes long")
-    n = max(1, min(len(paths), spark.sparkContext.defaultParallelism * 4))
-    return listing.repartition(n, "path").mapInPandas(
-        _read_footers, f"{name} string, rows long, columns int, size_mib double, error string")
+    return listing.repartition(4 * spark.sparkContext.defaultParallelism, "path").mapInPandas(
+        _read_footers, "file string, rows long, columns int, size_mib double, error string")
 
 
 def _read_footers(batches):
