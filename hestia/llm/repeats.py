@@ -56,11 +56,11 @@ def window_names(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             anchors = names
     width = LENGTH - ANCHOR + 1
     least = slide(np.minimum, anchors, width)
-    # An anchor is the smallest name of some window over it.  One that stands twice close by may have
-    # equal windows around it, as in periodic text.
+    # An anchor is the smallest name of some window over it.  One that stands twice, with no window in
+    # between that misses both, may have equal windows around it, as in periodic text.
     edge = np.zeros(width - 1, np.uint64)
     at = np.flatnonzero(anchors == slide(np.maximum, np.r_[edge, least, edge], width))
-    again = (anchors[at[1:]] == anchors[at[:-1]]) & (np.diff(at) < width)
+    again = (anchors[at[1:]] == anchors[at[:-1]]) & (np.diff(at) <= width)
     return least, names, at[:-1][again]
 
 

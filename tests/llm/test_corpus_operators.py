@@ -100,6 +100,16 @@ def test_repeats_match_brute_force(spark):
     assert repeats.remove_repeats(table.limit(0)).count() == 0
 
 
+def test_repeats_in_short_periodic_passages_match_brute_force(spark):
+    rng = random.Random(9)
+    units = [("".join(rng.choices("0123456789abcdef-", k=period)), size)
+             for period in (36, 37, 38) for size in range(137, 166) for _ in range(4)]
+    docs = {i: (unit * 5)[:size] for i, (unit, size) in enumerate(units)}
+    table = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    got = {r["doc_id"]: tuple(r)[1:5] for r in repeats.remove_repeats(table).collect()}
+    assert got == plain_repeats(docs)
+
+
 def test_neighbours_reach_nine_tenths(spark):
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(40, 16))
