@@ -29,6 +29,13 @@ class Rule(NamedTuple):
     least: int = 0
 
 
+# A key runs to its END line.  Without one it takes every line that is base64 as a whole, and long base64 behind
+# any separator, as in quoted or indented keys.  Line breaks may be escaped.  Possessive repeats keep this linear.
+KEY_TO_END = r"(?:(?!-----(?:BEGIN|END) )[\s\S])*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+KEY_LINES = (r"(?:(?:\\[rn]|[^A-Za-z0-9+/=]){0,80}+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+             r"(?:(?:\\[rn]|[^A-Za-z0-9+/=]){1,80}+[A-Za-z0-9+/=]{40,}+"
+             r"|[^\S\r\n]*+(?:\\[rn]|[\r\n])(?:\\[rn]|[^A-Za-z0-9+/=\\]){0,80}+[A-Za-z0-9+/=]++(?=[^A-Za-z0-9+/=\r\n\\]{0,80}+(?:[\r\n\\]|\z)))*+")
+
 BASE_RULES = (
     Rule("assign", 1, r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", 1, r"AKIA[A-Z0-9]{12,}"),
@@ -36,7 +43,7 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", 2, rf"-----BEGIN [A-Z ]{{0,40}}PRIVATE KEY-----(?:{KEY_TO_END}|{KEY_LINES})"),
     Rule("code_host_token", 1, r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", 1, r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("signed_token", 1, r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
