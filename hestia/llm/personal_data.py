@@ -43,6 +43,11 @@ IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"[A-Z](?<!\w[A-Z])[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 NATIONAL_ID = re.compile(r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 LOCAL_PHONE = re.compile(r"[(0-9](?<![0-9+][(0-9])(?:(?<=\()[0-9]{3}|[0-9]{2})\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 
@@ -79,6 +84,26 @@ def passes_mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def accounts(text: str):
+    """Account numbers, leftmost first and without overlap.
+
+    Words after a number can look like more of it, so it ends where its country's
+    length is reached, or else with the whole match.
+    """
+    found = IBAN.search(text)
+    while found:
+        start, at = found.start(), found.start() + 4
+        ends = [i for i, c in enumerate(found[0]) if c == " "] + [len(found[0])]
+        length = IBAN_LENGTHS.get(found[0][:2])
+        for end in (*(e for e in ends if e - found[0].count(" ", 0, e) == length), ends[-1]):
+            account = found[0][:end].replace(" ", "")
+            if 15 <= len(account) <= 34 and passes_mod97(account):
+                at = start + end
+                yield start, at
+                break
+        found = IBAN.search(text, at)
+
+
 def proposals(text: str):
     """Confirmed spans as (start, rank of kind, end)."""
     for start, end in emails(text):
@@ -94,10 +119,8 @@ def proposals(text: str):
     for m in PHONE.finditer(text):
         if 10 <= sum(c.isdigit() for c in m[0]) <= 15:
             yield m.start(), 3, m.end()
-    for m in IBAN.finditer(text):
-        account = m[0].replace(" ", "")
-        if 15 <= len(account) <= 34 and passes_mod97(account):
-            yield m.start(), 4, m.end()
+    for start, end in accounts(text):
+        yield start, 4, end
     for m in NATIONAL_ID.finditer(text):
         if m[0][:3] not in ("000", "666") and m[0][0] != "9" and m[0][4:6] != "00" and m[0][7:] != "0000":
             yield m.start(), 5, m.end()
