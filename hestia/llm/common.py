@@ -11,6 +11,10 @@ from hestia.session import checkpoint_root
 # A word is a maximal run of anything but the six ASCII blanks.
 WORD = "[^\\x20\\x09-\\x0D]+"
 
+# Byte-level vocabularies write every byte as a letter: printable ones as themselves, the others from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 
 def text_or_empty(text: str | Column) -> Column:
     """The text, with null read as the empty text."""

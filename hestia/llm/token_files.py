@@ -15,21 +15,25 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from functools import lru_cache
 from pathlib import Path
+from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hestia.llm.common import text_or_empty, written
+from hestia.llm.common import BYTE_LETTERS, text_or_empty, written
 from hestia.session import fresh_dir, ship_package
 from hestia.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2  # closes every document
 CACHE = 300_000  # words whose ids are remembered per worker
+LATIN = "\u024F"  # the last Latin letter that every Unicode version treats alike
 BITS = 20  # frequencies add up to 2^BITS
 LOW = 1 << 31  # states stay between this and 2^63
 LANES = 1024
@@ -37,35 +41,63 @@ SECTION = 256  # steps between checkpoints
 BLOCK = 1 << 20  # a block ends with the document that reaches so many ids
 
 
+class KnownWords(dict):
+    """Packed ids of short words, worked out when a word is first met."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        if len(word) <= 64:
+            if len(self) >= CACHE:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class WordEncoder:
-    """Encodes texts word by word, for vocabularies that drop white space."""
+    """Encodes texts word by word, for lower-case vocabularies that drop white space."""
 
     def __init__(self, vocabulary: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
-        if self._encode(["a b\nc"]) != [b"".join(self._encode(["a", "b", "c"]))]:
-            raise ValueError("this vocabulary does not drop white space")
-        self.known = {"": b""}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        self.merge = self.tokenizer.model.tokenize
+        # Two bytes an id are enough for most vocabularies.
+        self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.marks = lru_cache(maxsize=4096)(self._encode)
+        self.known = KnownWords(self.word)
+        if self._encode("A b,\nç") != self.ids("a b, ç"):
+            raise ValueError("this vocabulary does not drop white space and case")
+
+    def _encode(self, text: str) -> bytes:
+        return array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def word(self, word: str) -> bytes:
+        """Ids of one word.
+
+        The library takes letters and the marks after them apart before it merges.  For words of
+        Latin letters that is done here, which saves most of its time.
+        """
+        stem = word.rstrip(punctuation)
+        if not stem.isalpha() or max(stem) > LATIN:
+            return self._encode(word)
+        ids = None
+        if stem.isascii():
+            plain = stem.lower()
+            ids = self.known.get(plain)
+        else:
+            plain = normalize("NFC", stem).lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+        if ids is None:
+            ids = array(self.kind, [token.id for token in self.merge(plain)]).tobytes()
+        return ids + self.marks(word[len(stem):]) if len(stem) < len(word) else ids
 
     def ids(self, text: str) -> bytes:
-        """32-bit ids, those that the library gives for the whole text."""
-        words = text.replace("\n", " ").split(" ")
-        if len(self.known) >= CACHE:
-            self.known = {"": b""}
-        known = self.known
-        fresh = [word for word in set(words) if word not in known]
-        if fresh:
-            known.update(zip(fresh, self._encode(fresh)))
-        packed = b"".join(map(known.__getitem__, words))
-        for word in fresh:
-            if len(word) > 64:
-                del known[word]
-        return packed
+        """Packed ids, those that the library gives for the whole text."""
+        return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)
@@ -148,19 +180,20 @@ BLOCKS = ("part int, first bigint, n_ids bigint, doc_ids array<{id}>, sizes arra
 
 
 def encode_documents(docs: DataFrame, vocabulary: bytes, end_id: int = END_ID) -> DataFrame:
-    """``doc_id, ids`` (packed 32-bit) of every row, closed by ``end_id``; a null text counts as empty."""
+    """``doc_id, ids`` (packed, ``width`` bytes each) of every row, closed by ``end_id``; a null text counts as empty."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches):
         codec = word_encoder(shared.value)
+        end = array(codec.kind, [end_id]).tobytes()
         for batch in batches:
             ids = [codec.ids(text) + end for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(end)] * len(ids), pa.int32()), pa.array(ids, pa.binary())], ["doc_id", "width", "ids"])
 
     rows = docs.select("doc_id", text_or_empty("text").alias("text"))
-    return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
+    return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, width int, ids binary")
 
 
 def write_tokens(docs: DataFrame, vocabulary: bytes, path: str, end_id: int = END_ID) -> None:
@@ -172,12 +205,10 @@ def write_tokens(docs: DataFrame, vocabulary: bytes, path: str, end_id: int = EN
     spark = docs.sparkSession
     id_type = docs.schema["doc_id"].dataType.simpleString()
     order = docs.select("doc_id", "text").repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
-    # Two bytes an id are enough for most vocabularies.
-    packed = written(encode_documents(order, vocabulary, end_id).mapInArrow(_narrow, f"doc_id {id_type}, width int, ids binary")
-                     .withColumn("part", F.spark_partition_id()))
+    packed = written(encode_documents(order, vocabulary, end_id).withColumn("part", F.spark_partition_id()))
 
     counts = packed.mapInArrow(_count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
-    counts.coalesce(1).write.parquet(f"{path}/frequencies")
+    counts.write.parquet(f"{path}/frequencies")
     codes = spark.sparkContext.broadcast(read_codes(spark, path))
 
     def pack(batches):
@@ -195,15 +226,6 @@ def write_tokens(docs: DataFrame, vocabulary: bytes, path: str, end_id: int = EN
     packed.mapInArrow(pack, BLOCKS.format(id=id_type)).write.option("compression", "uncompressed").parquet(f"{path}/blocks")
 
 
-def _narrow(batches):
-    for batch in batches:
-        wide = [np.frombuffer(ids, "<u4") for ids in batch.column("ids").to_pylist()]
-        width = [2 if len(ids) == 0 or ids.max() < 1 << 16 else 4 for ids in wide]
-        packed = [ids.astype(f"<u{w}").tobytes() for ids, w in zip(wide, width)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(width, pa.int32()), pa.array(packed, pa.binary())],
-                                         ["doc_id", "width", "ids"])
-
-
 def _count(batches):
     total = np.zeros(0, np.int64)
     for batch in batches:
