@@ -19,7 +19,6 @@ from array import array
 from bisect import bisect_right
 from functools import lru_cache
 from pathlib import Path
-from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -29,14 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hestia.llm.common import BYTE_LETTERS, text_or_empty, written
-from hestia.llm.token_files import LATIN
 from hestia.session import ship_package
 from hestia.sources.tables import read_table
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 CHUNK = 32_768  # bytes of a fragment; texts of more than two are spread over tasks
 FAN = 8  # fragments joined by one task at a time
-CACHE = 100_000  # words whose groups are remembered per worker
+CACHE = 200_000  # words whose groups are remembered per worker
 FREQUENT = 2_000_000  # most linked id pairs that every task gets; the others are joined
 # No token of either vocabulary crosses the border before a single blank between two words.
 UNIT = re.compile(r"(?: ?\S+|\s+\S*)(?:(?! \S)\s+\S*)*")
@@ -75,31 +73,24 @@ class Aligner:
 
         self.first = Tokenizer.from_str(byte_vocabulary.decode())
         self.first.encode_special_tokens = True
-        self.merge = self.first.model.tokenize
-        self.marks = lru_cache(maxsize=4096)(lambda text: self.first.encode(text, add_special_tokens=False).ids)
-        back = {ord(letter): byte for byte, letter in ((b, chr(BYTE_LETTERS.get(b, b))) for b in range(256))}
-        self.raw_a = [bytes(map(back.get, map(ord, self.first.id_to_token(i)))) if set(map(ord, self.first.id_to_token(i))) <= back.keys() else b""
-                      for i in range(self.first.get_vocab_size())]
+        letters = {BYTE_LETTERS.get(byte, byte): byte for byte in range(256)}
+        entries = [self.first.id_to_token(i) for i in range(self.first.get_vocab_size())]
+        self.raw_a = [bytes([letters.get(ord(letter), 0) for letter in entry]) for entry in entries]
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.n_b = self.second.vocab_size()
         pieces = [self.second.id_to_piece(i) for i in range(self.n_b)]
         self.raw_b = [bytes([int(p[1:-1], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.size_a, self.size_b = (np.array([len(x) for x in raw]) for raw in (self.raw_a, self.raw_b))
         self.known: dict[str, Groups | None] = {}
 
-    def tokens(self, unit: str) -> tuple[list[int], list[int], list[int], list[int]] | None:
-        """Ids and byte ends of both tokenizers for a word with the blank before it; None if either changes its bytes."""
-        stem = unit[1:].rstrip(punctuation)
-        if stem.isalpha() and max(stem) <= LATIN and unit[0] == " ":  # one stretch of letters, then marks
-            a = [t.id for t in self.merge((" " + stem).encode().decode("latin-1").translate(BYTE_LETTERS))]
-            if len(stem) + 1 < len(unit):
-                a += self.marks(unit[len(stem) + 1:])
-        else:
-            a = self.first.encode(unit, add_special_tokens=False).ids
-        b = self.second.encode(unit[1:])  # this library adds the blank
-        raw_a, raw_b = [self.raw_a[i] for i in a], [self.raw_b[i] for i in b]
-        if not b"".join(raw_a) == b"".join(raw_b) == unit.encode():
+    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
+        """Ids and byte ends of both tokenizers for whole words; None if one changes their bytes."""
+        a = self.first.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        b = self.second.encode(text[1:])  # this library adds the blank
+        if not b"".join(map(self.raw_a.__getitem__, a)) == b"".join(map(self.raw_b.__getitem__, b)) == text.encode():
             return None
-        return a, np.cumsum([len(x) for x in raw_a]).tolist(), b, np.cumsum([len(x) for x in raw_b]).tolist()
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
+        return a, np.cumsum(self.size_a[a]), b, np.cumsum(self.size_b[b])
 
     def close(self, groups: list[tuple[list[int], list[int]]]) -> Groups:
         text = ";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups])
@@ -110,7 +101,7 @@ class Aligner:
         """The fragment of the tokens that end after byte ``begin`` and up to byte ``end`` of a word."""
         if (found := self.tokens(unit)) is None:
             return None
-        a, a_ends, b, b_ends = found
+        a, a_ends, b, b_ends = (x.tolist() for x in found)
         i, j = bisect_right(a_ends, begin), bisect_right(b_ends, begin)
         groups = []
         for border in sorted(set(a_ends[i:]).intersection(b_ends[j:])):
@@ -133,40 +124,79 @@ class Aligner:
         """The groups of a whole text: its begin and its end are cuts."""
         return add_up([self.close([whole.head]), whole.groups]) if whole.cut else Groups()
 
-    def unit(self, unit: str) -> Groups | None:
-        """The groups of a whole word."""
-        if unit in self.known:
-            return self.known[unit]
-        whole = self.part(unit, 0, 4 * len(unit))
-        groups = whole and self.finish(whole)
-        if len(unit) <= 64:
-            if len(self.known) >= CACHE:
-                self.known.clear()
-            self.known[unit] = groups
-        return groups
+    def learn(self, units: list[str]) -> dict[str, Groups | None]:
+        """The groups of whole words.  Those that may stand side by side are encoded in one go."""
+        joined, apart = [], []
+        for unit in units:
+            (apart if unit[-1].isspace() or unit[0] != " " or unit[1].isspace() else joined).append(unit)
+        out = {}
+        for some in ([joined] if joined else []) + [[unit] for unit in apart]:
+            out |= self._learn(some)
+        return out
+
+    def _learn(self, units: list[str]) -> dict[str, Groups | None]:
+        if (found := self.tokens("".join(units))) is None:
+            if len(units) == 1:
+                return {units[0]: None}
+            half = len(units) // 2
+            return self._learn(units[:half]) | self._learn(units[half:])
+        a, a_ends, b, b_ends = found
+        borders = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        p, q = np.searchsorted(a_ends, borders) + 1, np.searchsorted(b_ends, borders) + 1  # tokens up to each border
+        n_a, n_b = np.diff(p, prepend=0), np.diff(q, prepend=0)
+        size = n_a * n_b
+        done = np.cumsum(size)
+        k = np.arange(done[-1]) - np.repeat(done - size, size)
+        width = np.repeat(n_b, size)
+        links = a[np.repeat(p - n_a, size) + k // width] * self.n_b + b[np.repeat(q - n_b, size) + k % width]
+        packed = links.astype("<u4").tobytes()
+        names_a, names_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
+        text = [f"{names_a[i - 1]}|{names_b[j - 1]}" for i, j in zip(p.tolist(), q.tolist())]
+        for g in np.flatnonzero(size > 1).tolist():
+            text[g] = f"{','.join(names_a[p[g] - n_a[g]:p[g]])}|{','.join(names_b[q[g] - n_b[g]:q[g]])}"
+        last = np.searchsorted(borders, np.cumsum([len(unit.encode()) for unit in units]))  # last group of every word
+        stops = [(last + 1).tolist(), p[last].tolist(), q[last].tolist(), (4 * done[last]).tolist()]
+        starts = [[0, *stop[:-1]] for stop in stops]
+        return {unit: Groups(";".join(text[g:h]), j - i, m - l, h - g, packed[y:z])
+                for unit, g, h, i, j, l, m, y, z in zip(units, *(x for pair in zip(starts, stops) for x in pair))}
+
+    def units(self, units: list[str]) -> list[Groups | None]:
+        known = self.known
+        fresh = [unit for unit in set(units) if unit not in known]
+        known.update(self.learn(fresh))
+        found = [known[unit] for unit in units]
+        for unit in fresh:
+            if len(unit) > 64:
+                del known[unit]
+        if len(known) > CACHE:
+            known.clear()
+        return found
 
     def text(self, text: str) -> Groups:
         """The groups of a text; none if it is empty or a tokenizer changes its bytes."""
-        found = [self.unit(unit) for unit in UNIT.findall(" " + text)] if text else []
+        found = self.units(UNIT.findall(" " + text)) if text else []
         return Groups() if None in found else add_up(found)
 
     def range(self, part: str, begin: int, end: int) -> Fragment | None:
         """The fragment of bytes ``begin`` to ``end`` of whole words; the first and the last may lie across them."""
-        at, out, inner = 0, Fragment(), []
-        for unit in UNIT.findall(part):
-            size = len(unit.encode())
-            if begin <= at and at + size <= end:
-                piece = self.unit(unit)
-                inner.append(piece)
-            else:
-                piece = self.part(unit, begin - at, end - at)
-                if piece is not None:
-                    out = self.join(self._whole(out, inner), piece)
-                    inner = []
-            if piece is None:
-                return None
-            at += size
-        return self._whole(out, inner)
+        units = UNIT.findall(part)
+        ends = np.cumsum([len(unit.encode()) for unit in units])
+        i, j = int(np.searchsorted(ends, begin, side="right")), int(np.searchsorted(ends, end, side="right"))
+        if i < j and begin > (ends[i - 1] if i else 0):  # begins inside a word
+            first, i = [i], i + 1
+        elif i == j and j < len(units):  # lies inside a word
+            first, j = [i], len(units)
+            i = j
+        else:
+            first = []
+        at = lambda k: int(ends[k - 1]) if k else 0
+        across = lambda k: self.part(units[k], begin - at(k), end - at(k))
+        inner = self.units(units[i:j])
+        edges = [across(k) for k in first] + [across(k) for k in ([j] if j < len(units) and end > at(j) else [])]
+        if None in inner or None in edges:
+            return None
+        out = self._whole(edges[0] if first else Fragment(), inner)
+        return self.join(out, edges[-1]) if len(edges) > len(first) else out
 
     def _whole(self, before: Fragment, inner: list[Groups]) -> Fragment:
         """``before`` followed by whole words; only the first group can belong to an open tail."""
@@ -359,9 +389,8 @@ def rate_links(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes, chun
             at = np.minimum(np.searchsorted(link, of), max(0, len(link) - 1))
             known = link[at] == of if len(link) else np.zeros(len(of), bool)
             row, at, times = row[known], at[known], times[known]
-            total, good = np.zeros((2, batch.num_rows), np.int64)
-            np.add.at(total, row, times * n[at])
-            np.add.at(good, row, times * best[at])
+            ends = np.searchsorted(row, np.arange(batch.num_rows + 1))
+            total, good = (np.diff(np.r_[0, np.cumsum(x)][ends]) for x in (times * n[at], times * best[at]))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(good), pa.array(total)], [*kept, "n_best", "count_sum"])
 
