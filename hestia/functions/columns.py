@@ -59,7 +59,7 @@ def json_value(text: Column) -> Column:
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(in_list.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
+    return F.when(in_object.isNotNull(), F.try_variant_get(in_list, "$[0]", "variant"))
 
 
 def version_number(version: Column | str) -> Column:

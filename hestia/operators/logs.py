@@ -101,10 +101,12 @@ def body_class(content_type: Column, body: Column) -> Column:
 def trace_lines(logs: DataFrame) -> DataFrame:
     """The request and response lines among the log rows, with the small fields a trace needs.
 
-    Works on batch and streaming frames alike.
+    Works on batch and streaming frames alike.  Exploding a list of one parsed
+    message keeps Spark from parsing again for every field and filter.
     """
     v = F.col("_v")
-    lines = logs.withColumn("_v", message_json(F.col("message"))).where(v.isNotNull()).select(
+    parsed = logs.select("source", "id", "created_at", F.explode(F.array(message_json(F.col("message")))).alias("_v"))
+    lines = parsed.where(v.isNotNull()).select(
         "source", "id", "created_at",
         field(v, "event").alias("event"),
         field(v, "request_id").alias("request_id"),

@@ -19,6 +19,9 @@ PREDICTION_BOUNDS = LATENCY_BOUNDS[:8]
 PREDICTION_LABELS = LATENCY_LABELS[:8] + ("+Inf",)
 
 MICROS_PER_SECOND = 1_000_000
+ALERT_WINDOW = 300  # seconds
+# The labels that make up one series of scraped samples.
+SERIES = ("metric_name", "instance", "service", "method", "endpoint", "status_code")
 
 
 def distinct_events(events: DataFrame, columns=None) -> DataFrame:
@@ -76,6 +79,29 @@ def histogram_quantile(q: float, cumulative: Column, bounds=LATENCY_BOUNDS) -> C
     return F.when(total > 0, F.when(upper == F.lit(float("inf")), F.lit(float(bounds[-1]))).otherwise(value))
 
 
+def alert_statistics() -> list[Column]:
+    """Aggregates of a window that ``alerts`` needs."""
+    return [F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status_code").between(400, 599)).alias("errors"),
+            F.array(*cumulative_bucket_counts(F.col("duration"))).alias("buckets")]
+
+
+def alerts(windows: DataFrame, p95_limit: float = 1.0, error_pct_limit: float = 5.0, min_per_minute: float = 0.1) -> DataFrame:
+    """``service, window_start, alert`` of every window that is slow, failing or near silence.
+
+    ``windows`` has the ``alert_statistics`` of the windows with requests.
+    Between the first and the last of them, every window is checked for every
+    service; their number depends on the time span, not on the number of events.
+    """
+    first, last = (windows.select(of("window_start")).scalar() for of in (F.min, F.max))
+    grid = windows.select("service").distinct().select(
+        "service", F.explode(F.sequence(first, last, F.make_dt_interval(secs=F.lit(ALERT_WINDOW)))).alias("window_start"))
+    found = F.array(
+        F.when(histogram_quantile(0.95, F.col("buckets")) > p95_limit, F.lit("latency")),
+        F.when(F.col("errors") * 100.0 / F.col("requests") > error_pct_limit, F.lit("errors")),
+        F.when(F.coalesce(F.col("requests"), F.lit(0)) * 60 / F.lit(ALERT_WINDOW) < min_per_minute, F.lit("silence")))
+    return grid.join(windows, ["service", "window_start"], "left").select("service", "window_start", F.explode(F.array_compact(found)).alias("alert"))
+
+
 def previous_in_chunks(df: DataFrame, keys: list[str], order_cols: list[str], chunk: Column,
                        carry: list[str]) -> DataFrame:
     """Add ``prev_<c>`` for each ``carry`` column: the value on the previous row

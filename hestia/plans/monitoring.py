@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hestia.operators import monitoring as M
+from hestia.session import settled
 from hestia.sources.tables import read_table
 
 FIVE_MINUTES = 300
@@ -229,9 +230,6 @@ FROM a JOIN p USING (request_id) GROUP BY 1"""
 
 # --------------------------------------------------------------- samples --
 
-SERIES = ("metric_name", "instance", "service", "method", "endpoint", "status_code")
-
-
 def counter_increase(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly increase of each scraped counter series, correcting for resets.
 
@@ -241,12 +239,12 @@ def counter_increase(spark: SparkSession, folder: str) -> DataFrame:
     series is spread over many tasks.
     """
     s = read_table(spark, folder, "metric_samples").where(F.col("metric_name").endswith("_total")).dropDuplicates()
-    s = s.select(*SERIES, "ts", "value")
-    with_prev = M.previous_in_chunks(s, list(SERIES), ["ts", "value"], F.to_date("ts"), ["value"])
+    s = s.select(*M.SERIES, "ts", "value")
+    with_prev = M.previous_in_chunks(s, list(M.SERIES), ["ts", "value"], F.to_date("ts"), ["value"])
     inc = F.when(F.col("value") >= F.col("prev_value"), F.col("value") - F.col("prev_value")).otherwise(F.col("value"))
     adds = with_prev.where(F.col("prev_value").isNotNull()).select(
-        *SERIES, M.window_start(F.col("ts"), HOUR).alias("hour_start"), inc.alias("inc"))
-    return adds.groupBy(*SERIES, "hour_start").agg(F.sum("inc").alias("increase"))
+        *M.SERIES, M.window_start(F.col("ts"), HOUR).alias("hour_start"), inc.alias("inc"))
+    return adds.groupBy(*M.SERIES, "hour_start").agg(F.sum("inc").alias("increase"))
 
 
 COUNTER_INCREASE_SQL = f"""WITH s AS (SELECT DISTINCT * FROM metric_samples WHERE suffix(metric_name, '_total')),
@@ -312,34 +310,15 @@ SELECT service, (DATE '1970-01-01' + d::INTEGER) AS day, opens, closes, opens -
 FROM f"""
 
 
-def threshold_alerts(spark: SparkSession, folder: str, p95_limit: float = 1.0, error_pct_limit: float = 5.0,
-                     min_per_minute: float = 0.1) -> DataFrame:
+def threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Five-minute windows per service with slow responses, many errors or near silence.
 
     Every window between the first and last event of the table is checked
-    for every service, so silent windows alert too.  The window grid is
-    generated per service from the table's time span (its size depends on the
-    span, not on the number of events).
+    for every service, so silent windows alert too.
     """
     ev = _events(spark, folder, ["ts", "status_code", "duration"])
-    stats = ev.groupBy("service", M.window_start(F.col("ts"), FIVE_MINUTES).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("status_code").between(400, 599)).alias("errors"),
-        F.array(*M.cumulative_bucket_counts(F.col("duration"))).alias("c"))
-    first = ev.select(F.min(M.window_start(F.col("ts"), FIVE_MINUTES))).scalar()
-    last = ev.select(F.max(M.window_start(F.col("ts"), FIVE_MINUTES))).scalar()
-    grid = ev.select("service").distinct().select(
-        "service", F.explode(F.sequence(first, last, F.expr("INTERVAL 5 MINUTES"))).alias("window_start"))
-    j = grid.join(stats, ["service", "window_start"], "left")
-    p95 = M.histogram_quantile(0.95, F.col("c"))
-    error_pct = F.col("errors") * 100.0 / F.col("requests")
-    per_minute = F.coalesce(F.col("requests"), F.lit(0)) / F.lit(5.0)
-    alerts = F.array(
-        F.when(p95 > p95_limit, F.lit("latency")),
-        F.when(error_pct > error_pct_limit, F.lit("errors")),
-        F.when(per_minute < min_per_minute, F.lit("silence")),
-    )
-    return j.select("service", "window_start", F.explode(F.filter(alerts, lambda a: a.isNotNull())).alias("alert"))
+    window = M.window_start(F.col("ts"), M.ALERT_WINDOW).alias("window_start")
+    return M.alerts(settled(ev.groupBy("service", window).agg(*M.alert_statistics())))
 
 
 THRESHOLD_ALERTS_SQL = f"""WITH {_EVENTS_CTE},

@@ -7,13 +7,15 @@ fresh folder instead of editing anything in place.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hestia.functions.columns import decimal_text_to_double, is_finite
 from hestia.operators import runs as R
 from hestia.operators.evaluation import RISK_LEVELS
-from hestia.session import fresh_dir, settled
+from hestia.session import fresh_dir, settled, ship_package
 from hestia.sources.tables import read_table
 
 # ---------------------------------------------------------------- SQL parts --
@@ -210,6 +212,16 @@ SELECT run_id, model_type, test_r2, test_rmse, test_mae, {_entry_sql('params', '
 FROM runs WHERE experiment_name = 'housing-price-regression' AND status = 'FINISHED'"""
 
 
+def metric_tags(metrics):
+    """``metric_<key>=<value>`` of the finite metrics, by key.
+
+    Values are the shortest decimal text that reads back as the same number,
+    which Spark's own cast does not give.  There is one call per registered model.
+    """
+    finite = sorted((m["key"], m["value"]) for m in metrics if m["value"] is not None and math.isfinite(m["value"]))
+    return [f"metric_{key}={value!r}" for key, value in finite]
+
+
 def register_best_models(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Register each experiment's best finished run as the next version of its model.
 
@@ -223,15 +235,13 @@ def register_best_models(spark: SparkSession, folder: str, out_dir: str | None =
     winners = winners.withColumn("model_name", F.concat(F.lit("housing_"), F.replace("experiment_name", F.lit("-"), F.lit("_"))))
     versions = R.versions_with_number(read_table(spark, folder, "model_versions"))
     latest = versions.groupBy("model_name").agg(F.max("version_num").alias("_max"))
-    finite = F.filter("metrics", lambda e: is_finite(e["value"]))
-    tags = F.transform(F.array_sort(F.transform(finite, lambda e: F.struct(e["key"].alias("k"), e["value"].alias("v")))),
-                       lambda e: F.concat(F.lit("metric_"), e["k"], F.lit("="), e["v"].cast("string")))
+    ship_package(spark)
     result = settled(winners.join(latest, "model_name", "left").select(
         "model_name",
         (F.coalesce(F.col("_max"), F.lit(0)) + 1).cast("decimal(38,0)").cast("string").alias("version"),
         "run_id",
         F.lit("None").alias("stage"),
-        tags.alias("metric_tags"),
+        F.udf(metric_tags, "array<string>")("metrics").alias("metric_tags"),
     ))
     out_dir = out_dir or fresh_dir(spark, "model-versions")
     raw_versions = read_table(spark, folder, "model_versions")

@@ -33,3 +33,18 @@ CASES = [
 def test_job_matches_sql(spark, job, sql, folder):
     path = sf_dir(folder)
     assert_same(job(spark, path), duck(path), sql)
+
+
+def test_metric_tags_are_the_shortest_text_and_are_written(spark, tmp_path):
+    values = {"a": 0.00005, "b": 0.0005, "c": 12.0, "d": 12_000_000.0, "e": 1e16, "f": 0.0, "test_r2": 0.9, "g": float("nan")}
+    run = ("r1", "some-runs", "ridge", 5, "FINISHED", "active", [], [], list(values.items()))
+    pair = "array<struct<key:string,value:string>>"
+    spark.createDataFrame([run], f"run_id string, experiment_name string, model_type string, start_time long, status string, lifecycle_stage string, "
+                                 f"params {pair}, tags {pair}, metrics array<struct<key:string,value:double>>").write.parquet(str(tmp_path / "training_runs.parquet"))
+    spark.createDataFrame([], f"model_name string, version string, stage string, creation_timestamp long, run_id string, status string, description string, "
+                              f"tags {pair}").write.parquet(str(tmp_path / "model_versions.parquet"))
+    want = ["metric_a=5e-05", "metric_b=0.0005", "metric_c=12.0", "metric_d=12000000.0", "metric_e=1e+16", "metric_f=0.0", "metric_test_r2=0.9"]
+    got = r.register_best_models(spark, str(tmp_path), str(tmp_path / "out")).first()
+    assert (got["model_name"], got["version"], got["metric_tags"]) == ("housing_some_runs", "1", want)
+    written = spark.read.parquet(str(tmp_path / "out")).first()
+    assert [f"{t['key']}={t['value']}" for t in written["tags"]] == want
