@@ -16,10 +16,10 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hestia.llm.common import text_or_empty, written
+from hestia.llm.common import text_or_empty
 from hestia.session import ship_package
 from hestia.sources.tables import read_table
 
@@ -34,7 +34,7 @@ UNKNOWN = "und"
 
 class Filter(NamedTuple):
     languages: list[str]  # by bit
-    slots: np.ndarray  # 2 ** SLOT_BITS masks
+    slots: np.ndarray  # 2 ** SLOT_BITS masks for every 64 languages
     false_rate: np.ndarray  # per language
     usual: int  # bit of the most frequent language, taken where nothing matches
 
@@ -75,8 +75,8 @@ def identify(text: str, model: Filter) -> tuple[str, float]:
     if not len(hashes) or not model.languages:
         return UNKNOWN, 0.0
     first, second = slots_of(hashes)
-    masks = model.slots[first] & model.slots[second]
-    hits = np.array([np.count_nonzero(masks & np.uint64(1 << i)) for i in range(len(model.languages))])
+    masks = [slots[first] & slots[second] for slots in model.slots]
+    hits = np.array([np.count_nonzero(masks[i // 64] & np.uint64(1 << i % 64)) for i in range(len(model.languages))])
     true = np.maximum(0, (hits - len(hashes) * model.false_rate) / (1 - model.false_rate))
     if not true.any():
         return model.languages[model.usual], 0.0
@@ -88,17 +88,15 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, grams: int = GRAMS) -> Filter
     """Learn the filter from ``text`` and non-null ``lang``.
 
     At most about ``sample`` documents per language are read, chosen by a hash
-    of the text, and copies count once; only ``grams`` n-grams per language reach the driver.  A filter
-    holds up to 64 languages.
+    of the text, and copies count once; only ``grams`` n-grams per language reach the driver.
     """
     spark = labelled.sparkSession
     ship_package(spark)
     labelled = labelled.filter(F.col("lang").isNotNull()).select("lang", text_or_empty("text").alias("text"))
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(65).collect()}
-    if len(sizes) > 64:
-        raise ValueError("more than 64 languages")
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    slots = np.zeros((-(-len(sizes) // 64), 1 << SLOT_BITS), np.uint64)
     if not sizes:
-        return Filter([], np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(0), 0)
+        return Filter([], slots, np.zeros(0), 0)
     languages = sorted(sizes)
     chance = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, sample / sizes[lang]))])
     drawn = F.shiftrightunsigned(F.xxhash64("text"), 12) / F.lit(float(2**52))
@@ -116,18 +114,18 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, grams: int = GRAMS) -> Filter
 
     # One row per n-gram and language of a bounded sample.
     counts = chosen.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    per_gram = written(counts.groupBy("gram").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n")))
-    of = lambda lang: F.coalesce(F.col("n")[lang], F.lit(0))
-    totals = per_gram.agg(*[F.sum(of(lang)).alias(f"t{i}") for i, lang in enumerate(languages)]).first()
-    slots, fill = np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(len(languages))
-    rate = lambda i: of(languages[i]) / F.lit(float(totals[i] or 1))
-    main = F.array_max(F.array(*[rate(i) for i in range(len(languages))]))
+    rate = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
+    rated = counts.withColumn("rate", rate).withColumn("main", F.max("rate").over(Window.partitionBy("gram")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    own = rated.filter((F.col("n") >= LEAST) & (F.col("rate") >= SHARE * F.col("main"))).withColumn("place", place).filter(F.col("place") <= grams)
+    found = own.select("lang", "gram").toPandas().groupby("lang")["gram"]
+    fill = np.zeros(len(languages))
     for i, lang in enumerate(languages):
-        own = per_gram.filter((of(lang) >= LEAST) & (rate(i) >= SHARE * main)).orderBy(of(lang).desc(), "gram").limit(grams)
-        hashes = np.array([r["gram"] for r in own.select("gram").collect()], dtype=np.int64).view(np.uint64)
-        for where in slots_of(hashes):
-            slots[where] |= np.uint64(1 << i)
-        fill[i] = np.count_nonzero(slots & np.uint64(1 << i)) / len(slots)
+        bit, masks = np.uint64(1 << i % 64), slots[i // 64]
+        if lang in found.groups:
+            for where in slots_of(found.get_group(lang).to_numpy(np.int64).view(np.uint64)):
+                masks[where] |= bit
+        fill[i] = np.count_nonzero(masks & bit) / len(masks)
     return Filter(languages, slots, fill**2, languages.index(max(sizes, key=lambda lang: (sizes[lang], lang))))
 
 
@@ -138,7 +136,7 @@ def predict(docs: DataFrame, model: Filter) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(model)  # 8 MB, whatever the corpus
+    shared = spark.sparkContext.broadcast(model)  # 8 MB for every 64 languages, whatever the corpus
 
     def label(batches):
         for batch in batches:
@@ -167,7 +165,8 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     """The documents written in a known language; columns unchanged.
 
     Texts without letters, and texts that share no n-gram with any language
-    beyond what false hits explain, are dropped.
+    beyond what false hits explain, are dropped.  Where no document has a
+    language to learn from, every text with letters is kept.
     """
     model = fit(docs.filter(~held_out()))
     ship_package(docs.sparkSession)
@@ -175,6 +174,8 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def known(texts: pd.Series) -> pd.Series:
+        if not shared.value.languages:
+            return pd.Series([len(gram_hashes(text)) > 0 for text in texts], dtype=bool)
         found = (identify(text, shared.value) for text in texts)
         return pd.Series([lang != UNKNOWN and score > 0 for lang, score in found], dtype=bool)
 

@@ -32,7 +32,7 @@ from hestia.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK = 16_384  # characters
-CACHE = 300_000  # words whose tokens are remembered per worker
+CACHE = 300_000  # short words whose tokens are remembered per worker
 BLANK = "▁"
 # Words with the blanks before them; a line break is in no piece and stands alone.
 WORDS = re.compile(r" +[^ \n]*|\n|[^ \n]+")
@@ -74,7 +74,11 @@ class PieceEncoder:
             borders = (4 * np.r_[np.flatnonzero(ids == self.line_id), len(ids)]).tolist()
             packed = ids.tobytes()
             self.known.update((word, packed[a + 4:b]) for word, a, b in zip(fresh, borders, borders[1:]))
-        return b"".join(map(self.known.__getitem__, words))
+        packed = b"".join(map(self.known.__getitem__, words))
+        for word in fresh:
+            if len(word) > 64:  # long strings would fill the memory
+                del self.known[word]
+        return packed
 
     def ids(self, part: str) -> np.ndarray:
         return np.frombuffer(self.tokens(part), dtype=np.int32)
