@@ -189,21 +189,32 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEAREST) -> DataFrame:
     rows = rows.filter(F.size("vector") == lengths["size"])
     router = spark.sparkContext.broadcast(fit_router(rows, lengths["count"]))  # its size does not depend on the table
 
-    def route(batches):
+    def file(batches):
         for batch in batches:
             points = as_matrix(batch.column("vector")).astype(np.float32)
-            if router.value is None:
-                parts = np.zeros((len(points), 1), np.int32)
-            else:
-                parts = np.argsort(-router.value.scores(points), axis=1)[:, :router.value.visits].astype(np.int32)
-            asks = batch.column("asks").to_numpy(zero_copy_only=False).astype(bool)
-            visits = [p if a else p[:1] for p, a in zip(parts, asks)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(visits, pa.list_(pa.int32()))], [*batch.schema.names, "parts"])
+            part = np.zeros(len(points), np.int32) if router.value is None else router.value.scores(points).argmax(axis=1).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(part)], [*batch.schema.names, "part"])
 
     kind = rows.schema["vector"].dataType.simpleString()
-    routed = written(rows.mapInArrow(route, f"vec_id bigint, vector {kind}, asks boolean, parts array<int>"))
-    filed = routed.select("vec_id", "vector", F.col("parts")[0].alias("part"))
-    asked = routed.filter("asks").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("point"), F.explode("parts").alias("part"))
+    filed = written(rows.mapInArrow(file, f"vec_id bigint, vector {kind}, asks boolean, part int"))
+    sizes = np.zeros(1 if router.value is None else len(router.value.b2), np.int64)
+    for r in filed.groupBy("part").agg(F.count_distinct("vec_id").alias("n")).collect():
+        sizes[r["part"]] = r["n"]
+
+    def ask(batches):
+        for batch in batches:
+            points = as_matrix(batch.column("point")).astype(np.float32)
+            if router.value is None:
+                visits = np.zeros((len(points), 1), np.int32)
+            else:
+                parts = np.argsort(-router.value.scores(points), axis=1).astype(np.int32)
+                # Small parts may hold too few vectors: then the next ones are visited too.
+                enough = (np.cumsum(sizes[parts], axis=1) <= k).sum(axis=1) + 1
+                visits = [p[:n] for p, n in zip(parts, np.maximum(enough, router.value.visits))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(visits), pa.list_(pa.int32()))], [*batch.schema.names, "parts"])
+
+    asked = filed.filter("asks").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("point")).mapInArrow(
+        ask, f"query_id bigint, point {kind}, parts array<int>").select("query_id", "point", F.explode("parts").alias("part"))
     # One row per part: into how many blocks its vectors and its queries are divided.
     blocks = lambda df, name: df.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
     grid = blocks(filed, "n_rows").join(blocks(asked, "n_asked"), "part")
@@ -215,6 +226,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEAREST) -> DataFrame:
     found = left.groupBy("part", "a", "b").cogroup(
         right.groupBy("part_", "a_", "b_")
     ).applyInArrow(lambda q, v: best_matches(q, v, k), "query_id bigint, vec_id bigint, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))  # an id may have vectors in several parts
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -133,6 +133,18 @@ def test_neighbours_reach_nine_tenths(spark):
     assert [i for i, _ in got[1000]] == list(range(1001, 1021))
 
 
+def test_queries_go_on_until_they_have_enough_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "part_count", lambda n: 60)  # about ten vectors each
+    monkeypatch.setattr(neighbours, "TARGET", 0.01)
+    rng = np.random.default_rng(8)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(600, 8)))]
+    table = spark.createDataFrame([*rows, (7, rows[8][1])], "vec_id long, embedding array<double>")  # one id has two vectors
+    found = neighbours.nearest(table, F.col("vec_id") % 20 == 0).groupBy("query_id").agg(
+        F.count("vec_id").alias("n"), F.count_distinct("vec_id").alias("ids")).collect()
+    assert len(found) == 30 and {(r["n"], r["ids"]) for r in found} == {(20, 20)}
+    assert neighbours.nearest(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
 def plain_targets(sizes, weights=(5, 2, 1), share=1.5):
     """Share, stop at twice the size, share the excess again, until none is above."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
