@@ -117,6 +117,27 @@ def dataset_changes(spark: SparkSession, folder: str, manifest_path: str | None
                     F.coalesce("fingerprint", "_pf").alias("fingerprint"), status.alias("status"))
 
 
+def file_changes(spark: SparkSession, folder: str, manifest_path: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Which Parquet files of a folder are new, removed, changed or unchanged since a manifest.
+
+    A file is unchanged if it has the same rows equally often, in any order.
+    The new manifest goes to ``out_dir/files``, and the fingerprint of all
+    rows, added up from those of the files, to ``out_dir/table``.
+    """
+    empty = spark.createDataFrame([], files.MANIFEST)
+    previous = spark.read.schema(files.MANIFEST).parquet(f"{manifest_path}/files") if manifest_path else empty
+    current = settled(files.file_manifest(spark, folder, previous))
+    out_dir = out_dir or fresh_dir(spark, "file-manifest")
+    current.drop("read_again").write.mode("errorifexists").parquet(f"{out_dir}/files")
+    total = current.agg(*[F.sum(c).cast(kind).alias(c) for c, kind in (("rows", "long"), ("h1", "decimal(38,0)"), ("h2", "decimal(38,0)"))])
+    total.select("rows", files.fingerprint().alias("fingerprint")).write.mode("errorifexists").json(f"{out_dir}/table")
+    now = current.select("file", "rows", "read_again", files.fingerprint().alias("_now"))
+    both = now.join(previous.select("file", files.fingerprint().alias("_before")), "file", "full")
+    status = (F.when(F.col("_now").isNull(), "removed").when(F.col("_before").isNull(), "new")
+              .when(F.col("_now") == F.col("_before"), "unchanged").otherwise("changed"))
+    return both.select("file", status.alias("status"), "rows", F.coalesce("read_again", F.lit(False)).alias("read_again"))
+
+
 def export_results(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the leaderboard as CSV plus results and winners as JSON; return the re-read CSV."""
     board = registry.leaderboard(spark, folder).select("experiment_name", "run_id", "model_type", "test_r2", "rank")

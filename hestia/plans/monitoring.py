@@ -9,7 +9,9 @@ inclusive, end exclusive, in UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hestia.operators import monitoring as M
@@ -331,3 +333,65 @@ a AS (SELECT service, w, 'latency' AS alert FROM j WHERE {_hq_sql(0.95, 'c')} >
       UNION ALL SELECT service, w, 'errors' FROM j WHERE errors * 100.0 / requests > 5.0
       UNION ALL SELECT service, w, 'silence' FROM j WHERE coalesce(requests, 0) / 5.0 < 0.1)
 SELECT service, to_timestamp(w * 300) AS window_start, alert FROM a"""
+
+
+def request_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request panel of a monitoring dashboard, for windows that start at each full minute.
+
+    Events are counted once per minute and label combination; each panel adds
+    up and spreads those counts over the windows that hold the minute.  Labels that a
+    panel does not use are null.
+    """
+    labels = ["service", "method", "endpoint", "status_code"]
+    buckets = [f"b{i}" for i in range(len(M.LATENCY_LABELS))]
+    minutes = settled(_events(spark, folder, ["ts", "method", "endpoint", "status_code", "duration"]).groupBy(
+        M.window_start(F.col("ts"), 60).alias("minute"), *labels).agg(
+        F.count(F.lit(1)).alias("n"), *[c.alias(b) for c, b in zip(M.cumulative_bucket_counts(F.col("duration")), buckets)]))
+    is_error = F.col("status_code").between(400, 599)
+
+    def windows(used: list[str], sums: dict[str, Column], width: int = 5, rows: DataFrame = minutes) -> DataFrame:
+        per_minute = rows.groupBy("minute", *used).agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+        spread = per_minute.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+        start = (F.col("minute") - F.make_dt_interval(mins=F.col("k"))).alias("window_start")
+        return spread.groupBy(start, *used).agg(*[F.sum(name).alias(name) for name in sums])
+
+    def panel(name: str, found: DataFrame, value: Column) -> DataFrame:
+        kinds = {"status_code": "int"}
+        unused = lambda c: F.lit(None).cast(kinds.get(c, "string")).alias(c)
+        return found.select(F.lit(name).alias("panel"), "window_start", *[F.col(c) if c in found.columns else unused(c) for c in labels],
+                            value.cast("double").alias("value"))
+
+    n, rate = {"n": F.col("n")}, F.col("n") / 300.0
+    service = windows(["service"], n | {"errors": F.when(is_error, F.col("n")).otherwise(0)} | {b: F.col(b) for b in buckets})
+    timed = service.where(F.col(buckets[-1]) > 0)
+    quantile = lambda q: M.histogram_quantile(q, F.array(*buckets))
+    panels = [
+        panel("rate_by_service", service, rate),
+        panel("rate_by_status", windows(["status_code"], n), rate),
+        panel("rate_by_endpoint", windows(labels, n), rate),
+        panel("status_hour", windows(["status_code"], n, width=60), F.col("n")),
+        panel("error_pct", service, 100.0 * F.col("errors") / F.col("n")),
+        panel("p50", timed, quantile(0.5)),
+        panel("p95", timed, quantile(0.95)),
+        panel("rejections", windows(["service"], n, rows=minutes.where("status_code = 429")), rate),
+    ]
+    return reduce(DataFrame.union, panels)
+
+
+def _panel_sql(name: str, used: str, value: str, width: int = 5, where: str = "true") -> str:
+    columns = ", ".join(c if c in used.split(", ") else f"NULL::{kind} AS {c}" for c, kind in
+                        (("service", "VARCHAR"), ("method", "VARCHAR"), ("endpoint", "VARCHAR"), ("status_code", "INTEGER")))
+    return f"""SELECT '{name}' AS panel, to_timestamp((minute - k) * 60) AS window_start, {columns}, ({value})::DOUBLE AS value
+FROM e, range({width}) AS r(k) WHERE {where} GROUP BY minute - k, {used}"""
+
+
+REQUEST_DASHBOARD_SQL = f"WITH {_EVENTS_CTE}, e AS (SELECT *, floor(epoch(ts) / 60)::BIGINT AS minute FROM ev)\n" + "\nUNION ALL ".join([
+    _panel_sql("rate_by_service", "service", "count(*) / 300.0"),
+    _panel_sql("rate_by_status", "status_code", "count(*) / 300.0"),
+    _panel_sql("rate_by_endpoint", "service, method, endpoint, status_code", "count(*) / 300.0"),
+    _panel_sql("status_hour", "status_code", "count(*)", width=60),
+    _panel_sql("error_pct", "service", "100.0 * count(*) FILTER (WHERE status_code BETWEEN 400 AND 599) / count(*)"),
+    _panel_sql("p50", "service", _hq_sql(0.5, _cum_sql()), where="duration IS NOT NULL"),
+    _panel_sql("p95", "service", _hq_sql(0.95, _cum_sql()), where="duration IS NOT NULL"),
+    _panel_sql("rejections", "service", "count(*) / 300.0", where="status_code = 429"),
+])

@@ -9,11 +9,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hestia.session import ship_package
+from hestia.session import settled, ship_package
 
 # Positional columns of the headerless evaluation files.
 HEADERLESS_COLUMNS = (
@@ -99,27 +99,57 @@ def write_csv_copies(df: DataFrame, label: str, out_dir: str) -> list[tuple[str,
     return copies
 
 
-def table_fingerprint(df: DataFrame) -> DataFrame:
-    """Row count and an order-free fingerprint of the multiset of rows.
+def row_sums(df: DataFrame) -> list[Column]:
+    """Aggregates ``rows``, ``h1`` and ``h2``: the row count and two exact sums of 64- and 32-bit row hashes.
 
-    Two independent 64-bit row hashes are summed exactly (as decimals), so
-    row order and partitioning do not matter but adding, removing, repeating
-    or editing a row changes the result.
+    They do not depend on row order or partitioning, and those of parts add up
+    to those of the whole.
     """
     # Spark's hashes skip nulls, so each column also gives a flag; nested values are hashed as text that keeps nulls.
     nested = {f.name for f in df.schema if f.dataType.typeName() in ("array", "struct", "map")}
     value = lambda c: F.to_json(F.struct(F.col(f"`{c}`")), {"ignoreNullFields": "false"}) if c in nested else F.col(f"`{c}`")
     cols = [x for c in df.columns for x in (F.col(f"`{c}`").isNull(), value(c))]
-    agg = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("h2"),
-    )
-    return agg.select(
-        "rows",
-        F.concat_ws(":", F.col("rows").cast("string"), F.coalesce(F.col("h1").cast("string"), F.lit("0")),
-                    F.coalesce(F.col("h2").cast("string"), F.lit("0"))).alias("fingerprint"),
-    )
+    return [F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
+            F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("h2")]
+
+
+def fingerprint() -> Column:
+    """The columns of ``row_sums`` as one text."""
+    return F.concat_ws(":", F.col("rows").cast("string"), F.coalesce(F.col("h1").cast("string"), F.lit("0")),
+                       F.coalesce(F.col("h2").cast("string"), F.lit("0")))
+
+
+def table_fingerprint(df: DataFrame) -> DataFrame:
+    """Row count and an order-free fingerprint of the multiset of rows.
+
+    Adding, removing, repeating or editing a row changes the result.
+    """
+    return df.agg(*row_sums(df)).select("rows", fingerprint().alias("fingerprint"))
+
+
+MANIFEST = "file string, bytes long, modified timestamp, rows long, h1 decimal(38,0), h2 decimal(38,0)"
+
+
+def file_manifest(spark: SparkSession, folder: str, previous: DataFrame) -> DataFrame:
+    """``MANIFEST`` of the Parquet files in a folder, and whether each was read (``read_again``).
+
+    A file with the size and time that the ``previous`` manifest has for it is
+    not opened; its sums are taken over.  Only the names of new and rewritten files pass
+    through the driver, which hands them to Spark's reader.
+    """
+    found = spark.read.format("binaryFile").load(folder).select(
+        "path", F.element_at(F.split("path", "/"), -1).alias("file"), F.col("length").alias("bytes"), F.col("modificationTime").alias("modified"))
+    listed = settled(found.join(previous, ["file", "bytes", "modified"], "left"))
+    unread = listed.where(F.col("rows").isNull())
+    paths = [r["path"] for r in unread.select("path").collect()]
+    kept = listed.where(F.col("rows").isNotNull()).select(*previous.columns, F.lit(False).alias("read_again"))
+    if not paths:
+        return kept
+    rows = spark.read.parquet(*paths)
+    sums = rows.groupBy(F.element_at(F.split("_metadata.file_path", "/"), -1).alias("file")).agg(*row_sums(rows))
+    known = [F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "h1", "h2")]  # a file may have no rows
+    fresh = unread.drop("rows", "h1", "h2").join(sums, "file", "left").select("file", "bytes", "modified", *known, F.lit(True).alias("read_again"))
+    return kept.union(fresh)
 
 
 def parquet_footers(listing: DataFrame) -> DataFrame:

@@ -68,3 +68,25 @@ def test_dataset_changes_against_previous_manifest(spark, tmp_path):
     other = {r.table: r.status for r in
              d.dataset_changes(spark, sf_dir("odd"), str(tmp_path / "m1"), str(tmp_path / "m3")).collect()}
     assert other["housing_records"] == "changed"
+
+
+def test_only_new_and_rewritten_files_are_read(spark, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for name, values in {"a": [1, 2, 2], "b": [3], "c": [4, 5], "empty": []}.items():
+        pd.DataFrame({"x": pd.Series(values, dtype="int64")}).to_parquet(folder / name)
+    first = d.file_changes(spark, str(folder), out_dir=str(tmp_path / "m1")).collect()
+    assert {r.file: (r.status, r.rows, r.read_again) for r in first} == {
+        "a": ("new", 3, True), "b": ("new", 1, True), "c": ("new", 2, True), "empty": ("new", 0, True)}
+    whole = spark.read.json(str(tmp_path / "m1" / "table")).first()
+    assert whole["fingerprint"] == files.table_fingerprint(spark.read.parquet(str(folder))).first()["fingerprint"]
+    # Damage a file behind the manifest's back: whoever opened it would fail.
+    before = os.stat(folder / "a")
+    (folder / "a").write_bytes(b"x" * before.st_size)
+    os.utime(folder / "a", ns=(before.st_atime_ns, before.st_mtime_ns))
+    pd.DataFrame({"x": [5, 4]}).to_parquet(folder / "c")
+    os.utime(folder / "c", (1, 1))
+    os.remove(folder / "b")
+    second = d.file_changes(spark, str(folder), str(tmp_path / "m1"), str(tmp_path / "m2")).collect()
+    assert {r.file: (r.status, r.rows, r.read_again) for r in second} == {
+        "a": ("unchanged", 3, False), "b": ("removed", None, False), "c": ("unchanged", 2, True), "empty": ("unchanged", 0, False)}

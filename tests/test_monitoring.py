@@ -21,6 +21,7 @@ CASES = [
     (m.service_status, m.SERVICE_STATUS_SQL),
     (m.active_connections, m.ACTIVE_CONNECTIONS_SQL),
     (m.threshold_alerts, m.THRESHOLD_ALERTS_SQL),
+    (m.request_dashboard, m.REQUEST_DASHBOARD_SQL),
 ]
 
 
