@@ -17,6 +17,7 @@ import os
 import re
 from array import array
 from bisect import bisect_right
+from collections.abc import Iterable
 from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
@@ -27,14 +28,14 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hestia.llm.common import BYTE_LETTERS, text_or_empty, written
+from hestia.llm.common import text_or_empty, written
 from hestia.session import ship_package
 from hestia.sources.tables import read_table
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 CHUNK = 32_768  # bytes of a fragment; texts of more than two are spread over tasks
 FAN = 8  # fragments joined by one task at a time
-CACHE = 200_000  # words whose groups are remembered per worker
+CACHE = 150_000  # words in each of two generations whose groups are remembered per worker
 FREQUENT = 2_000_000  # most linked id pairs that every task gets; the others are joined
 # No token of either vocabulary crosses the border before a single blank between two words.
 UNIT = re.compile(r"(?: ?\S+|\s+\S*)(?:(?! \S)\s+\S*)*")
@@ -59,6 +60,20 @@ class Fragment(NamedTuple):
     tail: tuple[list[int], list[int]] = ([], [])
 
 
+class PairNames(dict):
+    """The text of groups of one token each, by link."""
+
+    def __init__(self, names: list[str], n_b: int):
+        super().__init__()
+        self.names, self.n_b = names, n_b
+
+    def __missing__(self, link: int) -> str:
+        text = f"{self.names[link // self.n_b]}|{self.names[link % self.n_b]}"
+        if len(self) < CACHE:
+            self[link] = text
+        return text
+
+
 def add_up(parts: list[Groups]) -> Groups:
     text, n_a, n_b, n_groups, links = zip(*parts) if parts else ((),) * 5
     return Groups(";".join(filter(None, text)), sum(n_a), sum(n_b), sum(n_groups), b"".join(links))
@@ -73,24 +88,28 @@ class Aligner:
 
         self.first = Tokenizer.from_str(byte_vocabulary.decode())
         self.first.encode_special_tokens = True
-        letters = {BYTE_LETTERS.get(byte, byte): byte for byte in range(256)}
         entries = [self.first.id_to_token(i) for i in range(self.first.get_vocab_size())]
-        self.raw_a = [bytes([letters.get(ord(letter), 0) for letter in entry]) for entry in entries]
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.n_b = self.second.vocab_size()
         pieces = [self.second.id_to_piece(i) for i in range(self.n_b)]
         self.raw_b = [bytes([int(p[1:-1], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.size_a, self.size_b = (np.array([len(x) for x in raw]) for raw in (self.raw_a, self.raw_b))
+        # The first vocabulary writes every byte as one letter.
+        self.size_a, self.size_b = (np.array([len(x) for x in entry]) for entry in (entries, self.raw_b))
+        self.names = list(map(str, range(max(len(entries), self.n_b))))
+        self.pairs = PairNames(self.names, self.n_b)
         self.known: dict[str, Groups | None] = {}
+        self.older: dict[str, Groups | None] = {}
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids and byte ends of both tokenizers for whole words; None if one changes their bytes."""
         a = self.first.encode_batch_fast([text], add_special_tokens=False)[0].ids
         b = self.second.encode(text[1:])  # this library adds the blank
-        if not b"".join(map(self.raw_a.__getitem__, a)) == b"".join(map(self.raw_b.__getitem__, b)) == text.encode():
+        raw = text.encode()
+        if b"".join(map(self.raw_b.__getitem__, b)) != raw:
             return None
         a, b = np.array(a, np.int64), np.array(b, np.int64)
-        return a, np.cumsum(self.size_a[a]), b, np.cumsum(self.size_b[b])
+        a_ends = np.cumsum(self.size_a[a])  # a byte-level vocabulary keeps all bytes
+        return (a, a_ends, b, np.cumsum(self.size_b[b])) if a_ends[-1] == len(raw) else None
 
     def close(self, groups: list[tuple[list[int], list[int]]]) -> Groups:
         text = ";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups])
@@ -150,10 +169,12 @@ class Aligner:
         width = np.repeat(n_b, size)
         links = a[np.repeat(p - n_a, size) + k // width] * self.n_b + b[np.repeat(q - n_b, size) + k % width]
         packed = links.astype("<u4").tobytes()
-        names_a, names_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        text = [f"{names_a[i - 1]}|{names_b[j - 1]}" for i, j in zip(p.tolist(), q.tolist())]
-        for g in np.flatnonzero(size > 1).tolist():
-            text[g] = f"{','.join(names_a[p[g] - n_a[g]:p[g]])}|{','.join(names_b[q[g] - n_b[g]:q[g]])}"
+        text = list(map(self.pairs.__getitem__, links[done - 1].tolist()))
+        wide = np.flatnonzero(size > 1)
+        of = lambda ids, i, j: ",".join([self.names[x] for x in ids[i:j]])
+        all_a, all_b = a.tolist(), b.tolist()
+        for g, i, j, k, m in zip(*(x.tolist() for x in (wide, (p - n_a)[wide], p[wide], (q - n_b)[wide], q[wide]))):
+            text[g] = f"{of(all_a, i, j)}|{of(all_b, k, m)}"
         last = np.searchsorted(borders, np.cumsum([len(unit.encode()) for unit in units]))  # last group of every word
         stops = [(last + 1).tolist(), p[last].tolist(), q[last].tolist(), (4 * done[last]).tolist()]
         starts = [[0, *stop[:-1]] for stop in stops]
@@ -161,15 +182,17 @@ class Aligner:
                 for unit, g, h, i, j, l, m, y, z in zip(units, *(x for pair in zip(starts, stops) for x in pair))}
 
     def units(self, units: list[str]) -> list[Groups | None]:
-        known = self.known
+        known, older = self.known, self.older
         fresh = [unit for unit in set(units) if unit not in known]
+        known.update((unit, older[unit]) for unit in fresh if unit in older)
+        fresh = [unit for unit in fresh if unit not in older]
         known.update(self.learn(fresh))
         found = [known[unit] for unit in units]
         for unit in fresh:
             if len(unit) > 64:
                 del known[unit]
-        if len(known) > CACHE:
-            known.clear()
+        if len(known) > CACHE:  # words in use move on to the next generation
+            self.known, self.older = {}, known
         return found
 
     def text(self, text: str) -> Groups:
@@ -237,7 +260,7 @@ FRAGMENT = ("text_key binary, chunk bigint, sound boolean, head_a array<int>, he
             "n_a bigint, n_b bigint, n_groups bigint, links binary, tail_a array<int>, tail_b array<int>")
 
 
-def _aligned(found: list[Groups]) -> list[pa.Array]:
+def _aligned(found: Iterable[Groups]) -> list[pa.Array]:
     rows = []
     for g in found:
         links, times = np.unique(np.frombuffer(g.links, "<u4"), return_counts=True)
@@ -323,7 +346,7 @@ def align_texts(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes, chu
     def align(batches):
         codec = aligner(*models.value)
         for batch in batches:
-            found = [codec.text(text) for text in batch.column("text").to_pylist()]
+            found = (codec.text(text) for text in batch.column("text").to_pylist())  # only digests are kept
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *_aligned(found)], ["doc_id", *ALIGNED_NAMES])
 
     short = rows.filter(~is_long).mapInArrow(align, f"doc_id {id_type}, {ALIGNED}")
