@@ -35,7 +35,7 @@ from hestia.sources.tables import read_table
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 CHUNK = 32_768  # bytes of a fragment; texts of more than two are spread over tasks
 FAN = 8  # fragments joined by one task at a time
-CACHE = 150_000  # words in each of two generations whose groups are remembered per worker
+CACHE = 75_000  # words in each of two generations whose groups are remembered per worker
 FREQUENT = 2_000_000  # most linked id pairs that every task gets; the others are joined
 # No token of either vocabulary crosses the border before a single blank between two words.
 UNIT = re.compile(r"(?: ?\S+|\s+\S*)(?:(?! \S)\s+\S*)*")
@@ -346,7 +346,7 @@ def align_texts(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes, chu
     def align(batches):
         codec = aligner(*models.value)
         for batch in batches:
-            found = (codec.text(text) for text in batch.column("text").to_pylist())  # only digests are kept
+            found = (codec.text(text.as_py()) for text in batch.column("text"))  # one text at a time; only digests are kept
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *_aligned(found)], ["doc_id", *ALIGNED_NAMES])
 
     short = rows.filter(~is_long).mapInArrow(align, f"doc_id {id_type}, {ALIGNED}")
