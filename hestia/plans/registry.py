@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hestia.functions.columns import decimal_text_to_double, is_finite
 from hestia.operators import runs as R
 from hestia.operators.evaluation import RISK_LEVELS
+from hestia.operators.interactions import trial_shares
 from hestia.session import fresh_dir, settled, ship_package
 from hestia.sources.tables import read_table
 
@@ -576,6 +577,12 @@ SELECT study, parameter, CASE WHEN sum(raw) OVER (PARTITION BY study) > 0
   THEN raw / sum(raw) OVER (PARTITION BY study) ELSE 0.0 END AS importance FROM r"""
 
 
+def parameter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which parameters, alone or in pairs, drive each study's objective or the choice of another parameter."""
+    trials = read_table(spark, folder, "tuning_trials").dropDuplicates(["study", "trial"])
+    return trial_shares(trials.where((F.col("state") == "COMPLETE") & is_finite(F.col("value"))))
+
+
 # ------------------------------------------------------ importance history --
 
 IMPORTANCE_PREFIX = "feature_importance_"
