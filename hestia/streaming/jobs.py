@@ -240,58 +240,35 @@ def stream_scoring(spark: SparkSession, source: str, schema, out_dir: str, check
 
 # ------------------------------------------------------------ rate limit --
 
-RATE_STATE = "window_start long, window_count long"
-RATE_OUTPUT = "client string, endpoint string, row_key string, window_start long, admitted boolean"
-
-
-def _rate_step(limit: int, window_us: int):
-    def step(key, batches, state):
-        client, endpoint = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(["_t", "_tie"], kind="mergesort")
-        start, count = state.get if state.exists else (None, 0)
-        t = pdf["_t"].to_numpy(dtype=np.int64)
-        starts, admitted, start, count = rl.simulate_chunk(t, start, count, limit, window_us)
-        end_ms = (int(start) + window_us) // 1000
-        if end_ms > state.getCurrentWatermarkMs():
-            state.update((int(start), int(count)))
-            state.setTimeoutTimestamp(end_ms)
-        else:
-            state.remove()
-        yield pd.DataFrame({"client": client, "endpoint": endpoint, "row_key": pdf["row_key"].to_numpy(),
-                            "window_start": starts, "admitted": admitted})
-    return step
-
-
 def rate_limit_stream(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
                       limit: int = rl.DEFAULT_LIMIT, window_seconds: int = rl.DEFAULT_WINDOW_SECONDS,
                       lateness: str = "1 minute", files_per_batch: int | None = None) -> DataFrame:
     """First-hit fixed-window rate limiting of requests arriving in time order.
 
-    The state per (client, route) is the open window's start and count; it
-    expires (event-time timeout) once the watermark passes the window's end.
-    Per-row decisions are appended per batch id; the result counts them per
-    window.
+    The state per (client, route) is its last window's start and count, written
+    to ``open`` with every batch; it expires once no request can arrive
+    for it any more.  Per-row decisions are written to ``decisions``, also per
+    batch id, so a replayed batch starts from the same state and overwrites
+    itself.  The result counts the decisions per window.
     """
-    window_us = window_seconds * rl.MICROS
-    ship_package(spark)
+    keys = ["client", "endpoint"]
     reqs = read_stream(spark, source, schema, files_per_batch) \
         .withColumn("row_key", sc.row_key()) \
         .withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["row_key"]) \
-        .select("client", "endpoint", "row_key", "received_at",
-                F.unix_micros("received_at").alias("_t"), F.xxhash64("row_key").alias("_tie"))
-    decided = reqs.groupBy("client", "endpoint").applyInPandasWithState(
-        _rate_step(limit, window_us), RATE_OUTPUT, RATE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    run_available(decided.writeStream.outputMode("append").foreachBatch(batch_log_writer(out_dir))
-                  .option("checkpointLocation", checkpoint))
-    rows = spark.read.parquet(out_dir).select(
-        "client", "endpoint", F.timestamp_micros("window_start").alias("window_start"), "admitted")
-    return rl.window_counts(rows, ["client", "endpoint"])
+        .select(*keys, "row_key", "received_at")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        last = session.read.parquet(f"{out_dir}/open/batch_id={batch_id - 1}") if batch_id else None
+        decided = f"{out_dir}/decisions/batch_id={batch_id}"
+        rl.rate_limit_next(batch, last, keys, "received_at", "row_key", limit, window_seconds).write.mode("overwrite").parquet(decided)
+        rl.last_windows(session.read.parquet(decided), last, keys, lateness, window_seconds) \
+            .write.mode("overwrite").parquet(f"{out_dir}/open/batch_id={batch_id}")
+
+    run_available(reqs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    rows = spark.read.parquet(f"{out_dir}/decisions").select(
+        *keys, F.timestamp_micros("window_start_us").alias("window_start"), "admitted")
+    return rl.window_counts(rows, keys)
 
 
 # ---------------------------------------------------------- service status --

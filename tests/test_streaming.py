@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from hestia.operators import ratelimit
+from hestia.session import settled
 from hestia.streaming import jobs
 
 
@@ -61,3 +63,18 @@ def test_tables_are_read_from_the_newest_snapshot(spark, tmp_path):
     assert table() == {"a": 2, "b": 4, "c": 3}
     scan = jobs.latest_versions(spark, out, ["k"], ["v"])._jdf.queryExecution().executedPlan().toString()
     assert files and "batch_id#" in scan and "PartitionFilters: [isnotnull(batch_id" in scan
+
+
+def test_a_rate_limit_window_goes_on_in_the_next_batch_and_expires(spark):
+    keys = ["client", "route"]
+
+    def step(last, *requests):
+        rows = spark.createDataFrame([(c, None, at(time), f"{c}{time}") for c, time in requests], "client string, route string, ts timestamp, id string")
+        decided = settled(ratelimit.rate_limit_next(rows, last, keys, "ts", "id", limit=2))
+        return {r["id"]: r["admitted"] for r in decided.collect()}, settled(ratelimit.last_windows(decided, last, keys, "1 minute"))
+
+    first, last = step(None, ("a", "10:00:00"), ("a", "10:00:10"), ("b", "10:00:50"))
+    assert all(first.values()) and {(r["client"], r["requests"]) for r in last.collect()} == {("a", 2), ("b", 1)}
+    then, last = step(last, ("a", "10:00:59"), ("a", "10:01:00"), ("b", "10:01:20"), ("c", "10:05:00"))
+    assert then == {"a10:00:59": False, "a10:01:00": True, "b10:01:20": True, "c10:05:00": True}
+    assert {(r["client"], r["requests"]) for r in last.collect()} == {("c", 1)}
