@@ -47,8 +47,24 @@ def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int |
 
 
 def run_available(query_builder) -> None:
-    """Start a stream with an available-now trigger and wait until it has consumed its input."""
-    q = query_builder.trigger(availableNow=True).start()
+    """Start a stream with an available-now trigger and wait until it has consumed its input.
+
+    Every batch commits a file per state partition and operator, so a new
+    stream gets no more partitions than there are cores, however many the
+    session's shuffles have.  Batches without rows are left out: they would only drop
+    expired state, which the next batch does as well.
+    """
+    spark = SparkSession.active()
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    own = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in own}
+    try:
+        for name, value in own.items():
+            spark.conf.set(name, value)
+        q = query_builder.trigger(availableNow=True).start()  # takes a copy of the settings
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

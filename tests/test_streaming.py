@@ -78,3 +78,19 @@ def test_a_rate_limit_window_goes_on_in_the_next_batch_and_expires(spark):
     then, last = step(last, ("a", "10:00:59"), ("a", "10:01:00"), ("b", "10:01:20"), ("c", "10:05:00"))
     assert then == {"a10:00:59": False, "a10:01:00": True, "b10:01:20": True, "c10:05:00": True}
     assert {(r["client"], r["requests"]) for r in last.collect()} == {("c", 1)}
+
+
+def test_a_stream_has_no_more_state_partitions_than_cores_and_no_empty_batches(spark, tmp_path):
+    feed, out, checkpoint = (str(tmp_path / name) for name in ("feed", "out", "checkpoint"))
+    schema = deliver(spark, [(at("10:00"), "a"), (at("23:00"), "b")], "ts timestamp, k string", feed)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        counts = jobs.read_stream(spark, feed, schema).withWatermark("ts", "1 minute").groupBy("k", "ts").count()
+        table = jobs.maintained(counts, out, checkpoint, ["k", "ts"], ["count"])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "24"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {(r["k"], r["count"]) for r in table.collect()} == {("a", 1), ("b", 1)}
+    assert len([p for p in (tmp_path / "checkpoint/state/0").iterdir() if p.name.isdigit()]) == spark.sparkContext.defaultParallelism
+    assert [p.name for p in (tmp_path / "out/log").glob("batch_id=*")] == ["batch_id=0"]
