@@ -9,6 +9,7 @@ import pytest
 from conftest import assert_same, duck, sf_dir
 
 from hestia.operators import ratelimit as rl
+from hestia.operators import scoring as sc
 from hestia.plans import serving as s
 from hestia.sources.tables import table_path
 
@@ -78,6 +79,18 @@ def test_canonical_request_and_edge_rules(spark, tmp_path):
     assert len(filled) == 1 and len(filled[0]) == 36
 
 
+def test_bodies_are_parsed_once_per_route(spark):
+    none = spark.createDataFrame([], "request_id string, received_at timestamp, client string, endpoint string, content_type string, body binary")
+    priced = sc.normalize(sc.validate(none)).withColumn("price", sc.weighted_sum_price())
+    spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
+    try:
+        plan = priced._jdf.queryExecution().optimizedPlan().toString()
+        analyzed = priced._jdf.queryExecution().analyzed().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert analyzed.count("from_json") == 2 and plan.count("from_json") <= 2
+
+
 def test_price_floor(spark, tmp_path):
     # A made-up low-value request whose weighted sum is below the floor.
     low = {**CANONICAL, "medianIncome": 0, "totalRooms": 0, "medianHouseValue": 0, "households": 0,
