@@ -20,6 +20,7 @@ from hestia.session import ship_package
 
 TREES = 32
 BLOCK_TRIALS = 500  # trials that one forest is fitted to
+TASKS = 128  # tasks that share the blocks
 LOG_SCALE = ("alpha", "learning_rate")
 
 
@@ -52,8 +53,8 @@ def levels(texts: pd.Series, name: str) -> tuple[np.ndarray, int]:
 
 def leaf_boxes(tree: Tree, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last level of every parameter in each leaf, and the leaf's value."""
-    low = np.zeros((len(tree.child), len(sizes)), dtype=int)
-    high = np.tile(sizes - 1, (len(tree.child), 1))
+    low = np.zeros((len(tree.child), len(sizes)), dtype=np.int8)  # there are at most 64 levels
+    high = np.tile((sizes - 1).astype(np.int8), (len(tree.child), 1))
     for i in np.flatnonzero(tree.child):
         left, f = tree.child[i], tree.feature[i]
         low[left:left + 2], high[left:left + 2] = low[i], high[i]
@@ -77,10 +78,15 @@ def variance_shares(codes: np.ndarray, sizes: np.ndarray, y: np.ndarray, seed: i
     value = value / TREES
     part = (high - low + 1) / sizes
     mean = float(value @ part.prod(axis=1))
-    variance = -mean ** 2
-    for first, last, own in boxes:  # one tree at a time against all
-        shared = np.minimum(last[:, None], high) - np.maximum(first[:, None], low) + 1
-        variance += float(own / TREES @ (np.maximum(shared, 0) / sizes).prod(axis=2) @ value)
+    variance, start, edges = -mean ** 2, 0, list(zip(np.ascontiguousarray(low.T), np.ascontiguousarray(high.T)))
+    for first, last, own in boxes:  # one tree at a time against itself and, for both orders at once, those after it
+        cells = np.ones((len(own), len(value) - start))
+        for i, (lowest, highest) in enumerate(edges):
+            shared = np.minimum(last[:, [i]], highest[start:]) - np.maximum(first[:, [i]], lowest[start:]) + 1
+            cells *= np.maximum(shared, 0) / sizes[i]
+        found = own / TREES @ cells * value[start:]
+        variance += float(found[:len(own)].sum() + 2 * found[len(own):].sum())
+        start += len(own)
     if variance <= 1e-12:
         return dict.fromkeys(subsets, 0.0)
     inside = [(low[:, [i]] <= np.arange(sizes[i])) & (np.arange(sizes[i]) <= high[:, [i]]) for i in range(k)]
@@ -124,6 +130,7 @@ def trial_shares(trials: DataFrame, block_trials: int = BLOCK_TRIALS) -> DataFra
                           for s, share in variance_shares(codes, sizes, y.to_numpy(float)).items()]
         return pd.DataFrame(found, columns=["study", "target", "parameter", "other", "importance"])
 
-    shares = rows.groupBy("study", "block").applyInPandas(
+    # A stated number of partitions keeps Spark from merging these small but costly ones.
+    shares = rows.repartition(TASKS, "study", "block").groupBy("study", "block").applyInPandas(
         explain, "study string, target string, parameter string, other string, importance double")
     return shares.groupBy("study", "target", "parameter", "other").agg(F.sum("importance").alias("importance"))

@@ -1,5 +1,6 @@
 """Shares of parameters and pairs, on made-up objectives and against all combinations of levels."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -53,6 +54,25 @@ def test_shares_equal_those_over_all_combinations(monkeypatch):
         assert shares[i, j] == pytest.approx((both ** 2).mean() / f.var())
 
 
+def test_full_blocks_take_little_memory():
+    rng = np.random.default_rng(5)
+    sizes = np.full(5, 64)
+    codes = rng.integers(0, 64, (500, 5))
+    tracemalloc.start()
+    try:
+        shares = it.variance_shares(codes, sizes, codes[:, 0] + rng.normal(size=500))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert shares[0,] > 0.8 and sum(shares.values()) <= 1 + 1e-9
+    assert peak < 40e6
+
+
+def test_blocks_are_shared_by_many_tasks(spark):
+    plan = it.trial_shares(trials(spark, lambda x, y: x))._jdf.queryExecution().executedPlan().toString()
+    assert f", {it.TASKS}), REPARTITION_BY_NUM" in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_shares_add_up_to_at_most_one(spark, folder):
     found = parameter_interactions(spark, sf_dir(folder)).toPandas()
